@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 
 class DailyPlan:
+    COLUMNS = [name for name, _ in od.DAILY_COLUMNS]
+
     def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES):
         self.t = tables
         self.rules = rules

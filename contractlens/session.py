@@ -18,20 +18,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
 
 
+_LOCAL_SHARED: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+    """The cluster's shared folder for checkpoints and stored tables: the
+    `spark.checkpoint.dir` the session names.
 
     When the session names none - a local run or a test - a fresh folder is
-    made and set as the checkpoint folder, so later calls agree."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    path = configured or tempfile.mkdtemp(prefix="contractlens-")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    made once per application and used as the checkpoint folder."""
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    app = sc.applicationId
+    if app not in _LOCAL_SHARED and sc.getCheckpointDir():
+        _LOCAL_SHARED[app] = sc.getCheckpointDir()
+    if app not in _LOCAL_SHARED:
+        _LOCAL_SHARED[app] = tempfile.mkdtemp(prefix="contractlens-")
+        sc.setCheckpointDir(_LOCAL_SHARED[app] + "/checkpoints")
+    return _LOCAL_SHARED[app]

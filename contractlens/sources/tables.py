@@ -43,17 +43,20 @@ def scan_history(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The eleven CRM tables of one location, opened on first use."""
+    """The eleven CRM tables of one location, opened on first use.
 
-    def __init__(self, spark: SparkSession, location: str):
+    `history_location`, when given, is where the five history tables are read
+    instead, for example the partitioned tables a stream keeps up to date."""
+
+    def __init__(self, spark: SparkSession, location: str, history_location: str | None = None):
         self.spark = spark
         self.location = location
+        self.history_location = history_location or location
 
     def raw(self, name: str) -> DataFrame:
         """Any table exactly as stored, with its declared schema."""
-        return self.spark.read.schema(schemas.ALL_TABLES[name]).parquet(
-            table_path(self.location, name)
-        )
+        where = self.history_location if name in schemas.HISTORY_TABLES else self.location
+        return self.spark.read.schema(schemas.ALL_TABLES[name]).parquet(table_path(where, name))
 
     @cached_property
     def account(self) -> DataFrame:
@@ -81,23 +84,23 @@ class Tables:
 
     @cached_property
     def account_hist(self) -> DataFrame:
-        return scan_history(self.spark, self.location, "crm_account_hist")
+        return scan_history(self.spark, self.history_location, "crm_account_hist")
 
     @cached_property
     def contract_hist(self) -> DataFrame:
-        return scan_history(self.spark, self.location, "crm_contract_hist")
+        return scan_history(self.spark, self.history_location, "crm_contract_hist")
 
     @cached_property
     def opportunity_hist(self) -> DataFrame:
-        return scan_history(self.spark, self.location, "crm_opportunity_hist")
+        return scan_history(self.spark, self.history_location, "crm_opportunity_hist")
 
     @cached_property
     def order_hist(self) -> DataFrame:
-        return scan_history(self.spark, self.location, "crm_order_hist")
+        return scan_history(self.spark, self.history_location, "crm_order_hist")
 
     @cached_property
     def user_hist(self) -> DataFrame:
-        return scan_history(self.spark, self.location, "crm_user_hist")
+        return scan_history(self.spark, self.history_location, "crm_user_hist")
 
     def history(self, name: str) -> DataFrame:
         return {

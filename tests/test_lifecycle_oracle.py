@@ -1,0 +1,39 @@
+"""The lifecycle jobs agree with their SQL statement on the sample tables."""
+
+import pytest
+
+from contractlens.plans import lifecycle as lc
+from contractlens.plans import lifecycle_sql as sql
+from oracle import assert_same_rows
+
+CASES = {
+    "first_activated_order": (lc.first_activated_order, sql.FIRST_ACTIVATED_ORDER_SQL),
+    "contract_effective_dates": (lc.contract_effective_dates, sql.CONTRACT_EFFECTIVE_DATES_SQL),
+    "reportable_contracts": (lc.reportable_contracts, sql.REPORTABLE_CONTRACTS_SQL),
+    "enrich_contracts": (lc.enrich_contracts, sql.ENRICH_CONTRACTS_SQL),
+    "uncontracted_orders": (lc.uncontracted_orders, sql.UNCONTRACTED_ORDERS_SQL),
+    "all_partner_contracts": (lc.all_partner_contracts, sql.ALL_PARTNER_CONTRACTS_SQL),
+    "first_populated_snapshot": (lc.first_populated_snapshot, sql.FIRST_POPULATED_SNAPSHOT_SQL),
+    "attributes_on_date": (lc.attributes_on_date, sql.ATTRIBUTES_ON_DATE_SQL),
+    "resolve_partner_subtype": (lc.resolve_partner_subtype, sql.RESOLVE_PARTNER_SUBTYPE_SQL),
+    "resolve_partner_tier": (lc.resolve_partner_tier, sql.RESOLVE_PARTNER_TIER_SQL),
+    "contract_sequence": (lc.contract_sequence, sql.CONTRACT_SEQUENCE_SQL),
+    "previous_contract_end": (lc.previous_contract_end, sql.PREVIOUS_CONTRACT_END_SQL),
+    "coverage_gap": (lc.coverage_gap, sql.COVERAGE_GAP_SQL),
+    "fill_from_next": (lc.fill_from_next, sql.FILL_FROM_NEXT_SQL),
+    "sequenced_contract_details": (lc.sequenced_contract_details, sql.SEQUENCED_CONTRACT_DETAILS_SQL),
+    "billable_partner_rows": (lc.billable_partner_rows, sql.BILLABLE_PARTNER_ROWS_SQL),
+    "flag_net_new": (lc.flag_net_new, sql.FLAG_NET_NEW_SQL),
+    "flag_churn": (lc.flag_churn, sql.FLAG_CHURN_SQL),
+    "restate_effective_start": (lc.restate_effective_start, sql.RESTATE_EFFECTIVE_START_SQL),
+    "classify_account": (lc.classify_account, sql.CLASSIFY_ACCOUNT_SQL),
+    "contract_lifecycle_report": (lc.contract_lifecycle_report, sql.CONTRACT_LIFECYCLE_REPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_matches_sql(spark, request, name, where):
+    location = request.getfixturevalue(where)
+    job, statement = CASES[name]
+    assert_same_rows(job(spark, location), location, statement)
