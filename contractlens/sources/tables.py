@@ -30,16 +30,19 @@ def scan_current(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def with_snapshot_days(df: DataFrame) -> DataFrame:
-    """Adds the calendar days of both clocks of a history table."""
-    return df.withColumns(
-        {"snapshot_date": F.to_date("snapshot_ts"), "load_date": F.to_date("load_ts")}
-    )
+    """Adds the calendar days of both clocks of a history table. A stored
+    `snapshot_date` partition column is kept as it is, so filters on the day
+    prune whole folders at the scan."""
+    if "snapshot_date" in df.columns:
+        return df.withColumn("load_date", F.to_date("load_ts"))
+    return df.withColumns({"snapshot_date": F.to_date("snapshot_ts"), "load_date": F.to_date("load_ts")})
 
 
 def scan_history(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A daily snapshot table with `snapshot_date` and `load_date` derived."""
     raw = spark.read.schema(schemas.HISTORY_TABLES[name]).parquet(table_path(location, name))
-    return with_snapshot_days(raw)
+    cols = [*schemas.HISTORY_TABLES[name].fieldNames(), *(["snapshot_date"] if "snapshot_date" in raw.columns else [])]
+    return with_snapshot_days(raw.select(*cols))
 
 
 class Tables:
