@@ -2,9 +2,10 @@
 churn rules, applied to live contracts.
 
 Features are what is known about a contract while it is live: billing type,
-partner subtype, tier and geo, its place in the account's sequence,
-whether it was new business, its planned term, and the size of the
-account's contract history. Training and scoring are Spark ML stages, so the
+partner subtype, tier and geo, payment terms, method and currency, its place
+in the account's sequence, the previous contract's sub-status, how many
+earlier contracts of the account churned, whether it was new business, its
+planned term, and the size of the account's contract history. Training and scoring are Spark ML stages, so the
 model is fitted with distributed aggregation and scores are computed in the
 executors.
 """
@@ -13,15 +14,23 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.rules import DEFAULT_RULES, Rules
 
-CATEGORICAL = ["billing_type", "partner_subtype", "partner_tier", "geo"]
-NUMERIC = ["contract_rank", "was_net_new", "planned_term_days", "open_ended", "account_contracts"]
+CATEGORICAL = [
+    "billing_type", "partner_subtype", "partner_tier", "geo", "previous_sub_status",
+    "payment_terms", "payment_method", "currency",
+]
+NUMERIC = [
+    "contract_rank", "was_net_new", "planned_term_days", "open_ended", "account_contracts",
+    "earlier_churns",
+]
 
 
 def category(c: Column) -> Column:
@@ -29,10 +38,20 @@ def category(c: Column) -> Column:
     return F.when(c.isNull(), "(null)").when(c == "", "(blank)").otherwise(c)
 
 
-def contract_features(labelled: DataFrame) -> DataFrame:
-    """One row per labelled lifecycle row with a contract, with features."""
-    rows = labelled.where(F.col("contract_id").isNotNull())
+def contract_features(labelled: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One row per labelled lifecycle row with a contract, with features.
+    `contracts` is the current contract table, for payment terms."""
+    terms = contracts.select(
+        F.col("id").alias("contract_id"),
+        F.col("paymentterms").alias("payment_terms"),
+        F.col("paymentmethod").alias("payment_method"),
+        F.col("currencyisocode").alias("currency"),
+    )
+    rows = labelled.where(F.col("contract_id").isNotNull()).join(terms, "contract_id", "left")
     per_account = Window.partitionBy("account_id")
+    earlier = per_account.orderBy(F.col("contract_no").asc_nulls_last(), "contract_id", "order_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     term = F.datediff("contract_end", "contract_start")
     filled = {
         "partner_tier": F.coalesce("partner_tier", "next_partner_tier"),
@@ -46,6 +65,7 @@ def contract_features(labelled: DataFrame) -> DataFrame:
         F.coalesce(term, F.lit(0)).cast("double").alias("planned_term_days"),
         F.col("contract_end").isNull().cast("double").alias("open_ended"),
         F.count(F.lit(1)).over(per_account).cast("double").alias("account_contracts"),
+        F.coalesce(F.sum(F.col("is_churn").cast("int")).over(earlier), F.lit(0)).cast("double").alias("earlier_churns"),
     )
 
 
@@ -71,8 +91,22 @@ def training_rows(features: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return features.where(ended).withColumn("label", F.col("is_churn").cast("double"))
 
 
-def fit_churn_model(train: DataFrame, reg_param: float = 0.05) -> PipelineModel:
-    return churn_pipeline(reg_param).fit(train)
+# Regularisation strengths tried by cross-validation; the largest shrinks the
+# model to the base churn rate when the features carry no signal.
+REG_GRID = (0.01, 0.1, 1.0, 10.0)
+
+
+def fit_churn_model(train: DataFrame, reg_grid: tuple[float, ...] = REG_GRID, folds: int = 3) -> PipelineModel:
+    """Fits the pipeline, choosing the regularisation by cross-validated
+    log-loss, so noise in the features is not mistaken for signal."""
+    pipeline = churn_pipeline()
+    lr = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_grid)).build()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
+    cv = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=7,
+    )
+    return cv.fit(train).bestModel
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -81,10 +115,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("churn_probability", vector_to_array("probability")[1])
 
 
-def churn_risk_scores(features: DataFrame, rules: Rules = DEFAULT_RULES, reg_param: float = 0.05) -> DataFrame:
+def churn_risk_scores(features: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live partner contracts with their churn probability and its rank
     within the account (1 = riskiest)."""
-    model = fit_churn_model(training_rows(features, rules), reg_param)
+    model = fit_churn_model(training_rows(features, rules))
     live = features.where(F.col("status") == rules.active_status)
     scored = score(model, live)
     by_account = Window.partitionBy("account_id").orderBy(F.col("churn_probability").desc(), "contract_id")

@@ -13,5 +13,6 @@ def churn_risk_scores(spark: SparkSession, location: str) -> DataFrame:
     """Live partner contracts scored for their chance of churning, by a model
     learned from ended contracts labelled by the churn rules."""
     shared_dir(spark)
-    features = risk.contract_features(lifecycle.plan(spark, location).labelled).checkpoint()
+    p = lifecycle.plan(spark, location)
+    features = risk.contract_features(p.labelled, p.t.contract).checkpoint()
     return risk.churn_risk_scores(features)
