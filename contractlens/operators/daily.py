@@ -6,12 +6,15 @@ their (account, day, status) - or are open-ended - and are still live or
 within the grace period, the one with the highest contract number per load
 day.
 
-Scale notes. Snapshot tables grow as records times days. The group maximum of
-end dates is a partial aggregate joined back on its key, not a window: a hot
-account-day is pre-aggregated per task, and the join back is a plain equi-join
-that AQE can split when one key is skewed. The final top-1 uses a dense rank
-filtered to 1, which Spark plans with a partial group limit before the
-shuffle.
+Scale notes. Snapshot tables grow as records times days, and every key here
+includes the day, so even an account holding a third of all contracts spreads
+over as many keys as there are days. The group maximum of end dates is a
+partial aggregate joined back, not a window: a hot account-day is
+pre-aggregated per task, and the join back is a plain equi-join that AQE can
+split when a key is skewed. It shares its (account, day) shuffle with the
+same-day account join, so the snapshot rows are shuffled once. The top-1 per
+load day is a dense rank filtered to 1, planned with a partial group limit
+before its shuffle, so only each task's leaders move.
 """
 
 from __future__ import annotations
@@ -96,20 +99,39 @@ def status_group_max_end(contract_hist: DataFrame, overrides: DataFrame, rules:
     ).select(F.col("accountid").alias("account_id"), "snapshot_date", "status", "max_end", "n_rows")
 
 
+# Map key standing for a NULL status, which a map cannot hold.
+NULL_STATUS = "\u0000"
+
+
 def with_latest_end(contract_hist: DataFrame, overrides: DataFrame, rules: Rules) -> DataFrame:
     """Unconverted snapshots with `_eligible`, `max_end` (the group maximum,
     NULL for rows outside the group) and `_latest` (the row survives: it is
-    open-ended, or counted and ending on the maximum)."""
+    open-ended, or counted and ending on the maximum).
+
+    The maxima are aggregated per (account, day, status) - partially, per
+    task - and then packed per (account, day) into a map with one entry per
+    status. The join back is therefore keyed by (account, day), the key of
+    the same-day account join that follows, so both joins share one shuffle
+    of the snapshot rows."""
     rows = with_end_key(contract_hist.where(unconverted(rules)), overrides, rules).withColumn(
         "_eligible", in_end_group(rules)
     )
-    maxima = rows.where("_eligible").groupBy(*GROUP_KEYS).agg(F.max("_end_key").alias("_group_max"))
-    joined = rows.join(maxima, GROUP_KEYS, "left")
-    max_end = F.when(F.col("_eligible"), F.col("_group_max"))
-    latest = is_blank("enddate") | (F.col("_eligible") & (lenient_date("enddate") == F.col("_group_max")))
+    status_key = F.coalesce(F.col("status"), F.lit(NULL_STATUS))
+    per_status = (
+        rows.where("_eligible")
+        .groupBy("accountid", "snapshot_date", status_key.alias("_status"))
+        .agg(F.max("_end_key").alias("_max"))
+    )
+    per_day = per_status.groupBy("accountid", "snapshot_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("_status", "_max"))).alias("_maxima")
+    )
+    joined = rows.join(per_day, ["accountid", "snapshot_date"], "left")
+    group_max = F.try_element_at(F.col("_maxima"), status_key)
+    max_end = F.when(F.col("_eligible"), group_max)
+    latest = is_blank("enddate") | (F.col("_eligible") & (lenient_date("enddate") == group_max))
     return joined.withColumns(
         {"max_end": max_end, "_latest": F.coalesce(latest, F.lit(False))}
-    ).drop("_group_max", "_end_key")
+    ).drop("_maxima", "_end_key")
 
 
 def latest_ending_contracts(contract_hist: DataFrame, overrides: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -224,13 +246,15 @@ def current_contract_per_day(
             F.col("mspbillingtype").alias("_contract_billing"),
         )
     )
+    aligned = candidates.join(
+        account_day_attributes(account_hist, user_hist, rules), ["account_id", "snapshot_date"]
+    ).withColumn("_no", contract_no("name", rules.contract_no_length))
+    ranked = top_with_ties(aligned, ["account_id", "load_date"], desc_first("_no"))
+    # The first-order lookup never removes a row and the rank reads only
+    # contract numbers, so joining it after ranking gives the same rows while
+    # only the winners are looked up.
     fo = first_orders.select(F.col("contract_id").alias("_fo_contract"), "order_id")
-    aligned = (
-        candidates.join(account_day_attributes(account_hist, user_hist, rules), ["account_id", "snapshot_date"])
-        .join(fo, F.col("contract_id") == F.col("_fo_contract"), "left")
-        .withColumn("_no", contract_no("name", rules.contract_no_length))
-    )
-    winners = top_with_ties(aligned, ["account_id", "load_date"], desc_first("_no"))
+    winners = ranked.join(fo, F.col("contract_id") == F.col("_fo_contract"), "left")
     return winners.select(
         *daily_row(
             {

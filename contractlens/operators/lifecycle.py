@@ -192,10 +192,11 @@ def first_populated_snapshot(account_hist: DataFrame) -> DataFrame:
     return filled.withColumn("_r", F.dense_rank().over(w)).where("_r = 1").drop("_r")
 
 
-def attributes_on_date(base: DataFrame, account_hist: DataFrame) -> DataFrame:
+def attributes_on_date(base: DataFrame, account_hist: DataFrame, collapse: bool = True) -> DataFrame:
     """Account attributes on the exact day each row took effect (by the load
     clock) and on its start day (by the snapshot clock). No match gives NULLs,
-    several give one row each; identical rows then collapse."""
+    several give one row each; identical rows then collapse (unless
+    `collapse` is off, for callers that deduplicate later anyway)."""
     eff = account_hist.select(
         F.col("id").alias("account_id"),
         F.col("load_date").alias("effective_start"),
@@ -209,13 +210,13 @@ def attributes_on_date(base: DataFrame, account_hist: DataFrame) -> DataFrame:
         F.col("snapshot_date").alias("contract_start"),
         F.col("msp_type").alias("start_subtype"),
     )
-    return (
+    rows = (
         base.join(eff, ["account_id", "effective_start"], "left")
         .join(start, ["account_id", "contract_start"], "left")
         .select(*BASE_COLUMNS, "previous_sub_status", "eff_subtype", "eff_usage_tier",
                 "eff_partner_tier", "geo", "start_subtype")
-        .distinct()
     )
+    return rows.distinct() if collapse else rows
 
 
 def resolve_partner_subtype(attributes: DataFrame, first_populated: DataFrame) -> DataFrame:
@@ -251,10 +252,12 @@ def detail_rows(base: DataFrame, account_hist: DataFrame, rules: Rules = DEFAULT
     """The lifecycle detail rows: base columns plus partner subtype, tier and
     geo, identical rows collapsed.
 
-    The first-populated rows are reduced to their distinct values first: the
-    detail rows are deduplicated anyway, so repeats there cannot matter."""
+    The first-populated rows are reduced to their distinct values first, and
+    the attribute rows are not collapsed on their own: the detail rows are
+    deduplicated once, after one shuffle by account that the sequence
+    windows then reuse, so repeats earlier cannot matter."""
     fp = first_populated_snapshot(account_hist).select("account_id", "partner_subtype", "usage_tier").distinct()
-    attrs = attributes_on_date(base, account_hist)
+    attrs = attributes_on_date(base, account_hist, collapse=False)
     tiered = resolve_partner_tier(resolve_partner_subtype(attrs, fp), rules)
     return tiered.select(*DETAIL_COLUMNS).repartition("account_id").distinct()
 

@@ -164,3 +164,6 @@ MONTH_END_CONTRACT_REPORT_SQL = _daily(
     "SELECT * FROM report WHERE snapshot_date = last_day(snapshot_date)"
     " OR date_trunc('month', snapshot_date) = date_trunc('month', current_date)"
 )
+SORTED_DAILY_REPORT_SQL = _daily(
+    "SELECT * FROM report ORDER BY snapshot_date DESC NULLS FIRST, created_at DESC NULLS FIRST"
+)

@@ -144,3 +144,5 @@ def _key_audit(table: str) -> str:
 
 
 SNAPSHOT_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_key_audit(t) for t in HISTORY_NAMES)
+
+DISTINCT_CONTRACT_SNAPSHOTS_SQL = "SELECT DISTINCT * FROM crm_contract_hist"
