@@ -9,14 +9,16 @@ The chain runs in this order, each step a DataFrame-to-DataFrame function:
    appends contract-less won orders;
 3. `attributes_on_date`, `resolve_partner_subtype`, `resolve_partner_tier` -
    account attributes read from the daily account snapshots;
-4. `sequence_details` - one window pass per account: rank, previous start,
-   previous end and the next row's tier and geo;
+4. `sequence_details` - rank, previous start, previous end and the next
+   row's tier and geo within each account;
 5. `billable_partner_rows`, `label_rows`, `classify_account` - the billing
    filter (after ranking, so hidden rows still use up ranks), the net-new and
    churn rules, restated starts, and the account class.
 
-Every window is partitioned by account, so one shuffle by account serves the
-deduplication and all the windows after it.
+The ordered steps within an account (previous sub-status, rank, previous and
+next rows) use `within_group`, which spreads a large account over many
+tasks instead of giving each account one task: one partner account can hold
+a large share of all contracts.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from contractlens.functions import blank_to_null, contract_no, days_between, lenient_date, same_month
 from contractlens.operators import overrides as ov
-from contractlens.operators.relational import asc_last
+from contractlens.operators.sequence import within_group
 from contractlens.rules import DEFAULT_RULES, Rules
 
 BASE_COLUMNS = [
@@ -168,10 +170,10 @@ def enrich_contracts(
 def all_partner_contracts(enriched: DataFrame, uncontracted: DataFrame) -> DataFrame:
     """Enriched contracts with the previous contract's sub-status in
     contract-number order, followed by the contract-less won orders."""
-    w = Window.partitionBy("account_id").orderBy(
-        *asc_last("contract_no", "contract_id", "order_id", "opportunity_id")
+    contracts = within_group(
+        enriched, "account_id", ["contract_no", "contract_id", "order_id", "opportunity_id"],
+        shifts={"previous_sub_status": ("sub_status", 1)},
     )
-    contracts = enriched.withColumn("previous_sub_status", F.lag("sub_status").over(w))
     orders = uncontracted.withColumn("previous_sub_status", F.lit(None).cast("string"))
     return contracts.unionByName(orders)
 
@@ -253,13 +255,14 @@ def detail_rows(base: DataFrame, account_hist: DataFrame, rules: Rules = DEFAULT
     geo, identical rows collapsed.
 
     The first-populated rows are reduced to their distinct values first, and
-    the attribute rows are not collapsed on their own: the detail rows are
-    deduplicated once, after one shuffle by account that the sequence
-    windows then reuse, so repeats earlier cannot matter."""
+    the attribute rows are not collapsed on their own: every step in between
+    works row by row, so deduplicating the detail rows once at the end gives
+    the same rows. The dedupe shuffles on all columns, not on the account,
+    so a large account does not land in one task."""
     fp = first_populated_snapshot(account_hist).select("account_id", "partner_subtype", "usage_tier").distinct()
     attrs = attributes_on_date(base, account_hist, collapse=False)
     tiered = resolve_partner_tier(resolve_partner_subtype(attrs, fp), rules)
-    return tiered.select(*DETAIL_COLUMNS).repartition("account_id").distinct()
+    return tiered.select(*DETAIL_COLUMNS).distinct()
 
 
 def sequence_details(details: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -270,21 +273,31 @@ def sequence_details(details: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     * previous_end - end of the previous row, or of the row two back when the
       previous one was converted to evergreen;
     * next_partner_tier, next_geo - tier and geo of the next row by effective
-      start."""
-    acct = Window.partitionBy("account_id")
-    by_no = acct.orderBy(*asc_last("contract_no"))
-    seq = acct.orderBy(*asc_last("contract_no", *TIE_BREAKERS))
-    by_start = acct.orderBy(*asc_last("effective_start", *TIE_BREAKERS))
+      start.
+
+    Two ordered passes (by contract number, then by effective start), each
+    balanced across tasks however large an account is."""
+    by_no = within_group(
+        details.select(*DETAIL_COLUMNS), "account_id", ["contract_no", *TIE_BREAKERS],
+        dense_ranks={"contract_rank": 1},
+        shifts={
+            "previous_effective_start": ("effective_start", 1),
+            "_end_1": ("contract_end", 1),
+            "_end_2": ("contract_end", 2),
+        },
+    )
+    by_start = within_group(
+        by_no, "account_id", ["effective_start", *TIE_BREAKERS],
+        shifts={"next_partner_tier": ("partner_tier", -1), "next_geo": ("geo", -1)},
+    )
     converted = F.col("previous_sub_status") == rules.converted_sub_status
-    return details.select(
+    return by_start.select(
         *DETAIL_COLUMNS,
-        F.dense_rank().over(by_no).cast("long").alias("contract_rank"),
-        F.lag("effective_start").over(seq).alias("previous_effective_start"),
-        F.when(converted, F.lag("contract_end", 2).over(seq))
-        .otherwise(F.lag("contract_end", 1).over(seq))
-        .alias("previous_end"),
-        F.lead("partner_tier").over(by_start).alias("next_partner_tier"),
-        F.lead("geo").over(by_start).alias("next_geo"),
+        "contract_rank",
+        "previous_effective_start",
+        F.when(converted, F.col("_end_2")).otherwise(F.col("_end_1")).alias("previous_end"),
+        "next_partner_tier",
+        "next_geo",
     )
 
 

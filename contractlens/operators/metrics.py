@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.functions import days_between, first_of_month, lenient_date
+from contractlens.operators.sequence import within_group
 from contractlens.operators.lifecycle import TIE_BREAKERS
 from contractlens.rules import DEFAULT_RULES, Rules
 
@@ -209,20 +210,28 @@ def evergreen_chain_origin(sequenced: DataFrame, rules: Rules = DEFAULT_RULES) -
 
     A row continues the chain of the row before it when its previous
     sub-status is a conversion. Numbering the chains with a running count of
-    chain starts turns "follow links back" into one window pass: the origin
-    is the first row of the row's chain."""
-    rows = sequenced.where(F.col("contract_id").isNotNull())
-    seq = Window.partitionBy("account_id").orderBy(*[F.col(c).asc_nulls_last() for c in ["contract_no", *TIE_BREAKERS]])
-    pos = F.row_number().over(seq)
-    linked = (F.col("previous_sub_status") == rules.converted_sub_status) & (F.col("_pos") > 1)
-    starts = rows.withColumn("_pos", pos).withColumn("_start", F.when(linked, 0).otherwise(1))
-    running = Window.partitionBy("account_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chained = starts.withColumn("_chain", F.sum("_start").over(running))
-    chain = Window.partitionBy("account_id", "_chain").orderBy("_pos")
-    first_row = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return chained.select(
+    chain starts turns "follow links back" into one ordered pass; the origin
+    is the chain's first row, found by a per-chain aggregate that is joined
+    back. The running count may number an account's chains from 0 instead of
+    1 (when its first row is itself a conversion); only the grouping matters.
+    Both steps stay balanced when one account holds many contracts."""
+    rows = sequenced.where(F.col("contract_id").isNotNull()).select(
+        "account_id", "contract_id", "order_id", "contract_no", "effective_start", "previous_sub_status",
+        *[c for c in TIE_BREAKERS if c not in ("contract_id", "order_id")],
+    )
+    converted = F.coalesce(F.col("previous_sub_status") == rules.converted_sub_status, F.lit(False))
+    chained = within_group(
+        rows, "account_id", ["contract_no", *TIE_BREAKERS],
+        position="_pos",
+        running_sums={"_chain": F.when(converted, 0).otherwise(1).cast("long")},
+    )
+    origins = chained.groupBy("account_id", "_chain").agg(
+        F.min("_pos").alias("_origin_pos"),
+        F.min_by(F.struct("contract_id", "effective_start"), "_pos").alias("_origin"),
+    )
+    return chained.join(origins, ["account_id", "_chain"]).select(
         "account_id", "contract_id", "order_id",
-        (F.col("_pos") - F.first("_pos").over(first_row)).cast("long").alias("chain_length"),
-        F.first("contract_id").over(first_row).alias("origin_contract_id"),
-        F.first("effective_start").over(first_row).alias("origin_start"),
-    )
+        (F.col("_pos") - F.col("_origin_pos")).cast("long").alias("chain_length"),
+        F.col("_origin.contract_id").alias("origin_contract_id"),
+        F.col("_origin.effective_start").alias("origin_start"),
+    )
\ No newline at end of file

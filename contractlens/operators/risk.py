@@ -18,9 +18,10 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contractlens.operators.sequence import within_group
 from contractlens.rules import DEFAULT_RULES, Rules
 
 CATEGORICAL = [
@@ -48,24 +49,29 @@ def contract_features(labelled: DataFrame, contracts: DataFrame) -> DataFrame:
         F.col("currencyisocode").alias("currency"),
     )
     rows = labelled.where(F.col("contract_id").isNotNull()).join(terms, "contract_id", "left")
-    per_account = Window.partitionBy("account_id")
-    earlier = per_account.orderBy(F.col("contract_no").asc_nulls_last(), "contract_id", "order_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    sized = rows.join(
+        rows.groupBy("account_id").agg(F.count(F.lit(1)).cast("double").alias("account_contracts")),
+        "account_id",
+    )
+    churned = F.coalesce(F.col("is_churn").cast("long"), F.lit(0))
+    ordered = within_group(
+        sized, "account_id", ["contract_no", "contract_id", "order_id"],
+        running_sums={"_churns_through": churned},
     )
     term = F.datediff("contract_end", "contract_start")
     filled = {
         "partner_tier": F.coalesce("partner_tier", "next_partner_tier"),
         "geo": F.coalesce("geo", "next_geo"),
     }
-    return rows.select(
+    return ordered.select(
         "account_id", "contract_id", "status", "sub_status", "is_churn",
         *[category(filled.get(c, F.col(c))).alias(c) for c in CATEGORICAL],
         F.col("contract_rank").cast("double").alias("contract_rank"),
         F.col("is_net_new").cast("double").alias("was_net_new"),
         F.coalesce(term, F.lit(0)).cast("double").alias("planned_term_days"),
         F.col("contract_end").isNull().cast("double").alias("open_ended"),
-        F.count(F.lit(1)).over(per_account).cast("double").alias("account_contracts"),
-        F.coalesce(F.sum(F.col("is_churn").cast("int")).over(earlier), F.lit(0)).cast("double").alias("earlier_churns"),
+        "account_contracts",
+        (F.col("_churns_through") - churned).cast("double").alias("earlier_churns"),
     )
 
 
@@ -121,9 +127,10 @@ def churn_risk_scores(features: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     model = fit_churn_model(training_rows(features, rules))
     live = features.where(F.col("status") == rules.active_status)
     scored = score(model, live)
-    by_account = Window.partitionBy("account_id").orderBy(F.col("churn_probability").desc(), "contract_id")
-    return scored.select(
+    plain = scored.select(
         "account_id", "contract_id", "billing_type", "partner_subtype", "partner_tier", "geo",
         "churn_probability",
-        F.row_number().over(by_account).cast("long").alias("risk_rank_in_account"),
+    )
+    return within_group(
+        plain, "account_id", ["-churn_probability", "contract_id"], position="risk_rank_in_account"
     )

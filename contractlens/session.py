@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "contractlens") -> SparkSession:
-    """A session with AQE on and the web UI off. On a cluster, pass the
+    """A session with AQE on and the web UI off. Spark removes checkpoint
+    files it wrote once nothing refers to them. On a cluster, pass the
     cluster's master and size the shuffle partitions to the data."""
     return (
         SparkSession.builder.master(master)
@@ -17,6 +18,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
