@@ -21,11 +21,15 @@ a group may be spread over many tasks:
    few rows per bucket. Their size is bounded by the bucket count, not by the
    data, so they are broadcast.
 
-The bucket count is given explicitly, so adaptive execution does not
-coalesce the range partitions. The bucketed rows are checkpointed to the
-session's checkpoint folder: every branch then reads the same buckets, the
-plan of the input is not repeated once per branch, and a lost executor
-costs a re-read rather than a re-run of the input.
+The input is first checkpointed to the session's checkpoint folder: every
+branch then reads the same rows, the input's plan is not repeated once per
+branch, and a lost executor costs a re-read rather than a re-run of the
+input. The largest group's row count (one partial aggregate) then picks the
+plan: when no group exceeds `max_group_rows` - a size one task sorts easily -
+plain windows per group are safe and need a single shuffle; otherwise the
+bucketed plan above runs. The bucket count is given explicitly, so adaptive
+execution does not coalesce the range partitions and a bucket id means the
+same range in every branch.
 """
 
 from __future__ import annotations
@@ -41,6 +45,10 @@ BUCKET, POS, COUNT = "_sq_bucket", "_sq_pos", "_sq_count"
 ENTERS, LEAVES = "_sq_enters", "_sq_leaves"
 KEY_BUCKET, KEY_GROUP, FIXED = "_sq_key_bucket", "_sq_key_group", "_sq_fixed"
 
+# Session setting for the largest group windowed in one task, in rows.
+MAX_GROUP_ROWS_CONF = "contractlens.sequence.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
+
 
 def sort_key(name: str) -> Column:
     """`name` ascending with NULL last, or `-name` descending with NULL last."""
@@ -63,6 +71,7 @@ def within_group(
     running_sums: Mapping[str, Column] | None = None,
     dense_ranks: Mapping[str, int] | None = None,
     buckets: int | None = None,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Adds ordered-window columns computed within each `group`.
 
@@ -79,21 +88,30 @@ def within_group(
       without tie-breakers, NULLs ranking last as one value.
     * `buckets` - range partitions to spread groups over; defaults to the
       session's shuffle partitions.
+    * `max_group_rows` - groups up to this many rows are windowed whole;
+      defaults to the session setting `contractlens.sequence.maxGroupRows`
+      or 1,000,000.
 
     The result has the input's columns followed by the new ones."""
     shifts = dict(shifts or {})
     sums = {position: F.lit(1).cast("long")} if position else {}
     sums.update(running_sums or {})
     dense_ranks = dict(dense_ranks or {})
-    n = int(buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     keys = [sort_key(c) for c in order] + [F.col(c).asc_nulls_last() for c in columns]
 
-    shared_dir(df.sparkSession)
-    keyed = (
-        df.repartitionByRange(n, F.col(group).asc_nulls_first(), *keys)
-        .withColumn(BUCKET, F.spark_partition_id())
-        .checkpoint(eager=True)
+    if max_group_rows is None:
+        max_group_rows = int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
+    shared_dir(spark)
+    rows = df.checkpoint(eager=True)
+    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        return _whole_groups(rows, group, order, keys, position, shifts, sums, dense_ranks)
+
+    keyed = rows.repartitionByRange(n, F.col(group).asc_nulls_first(), *keys).withColumn(
+        BUCKET, F.spark_partition_id()
     )
 
     part = Window.partitionBy(group, BUCKET)
@@ -122,12 +140,13 @@ def within_group(
     )
 
     main = windowed(keyed)
-    carries = _carries(edge_rows, group, order, sums, dense_ranks)
-    main = main.join(
-        F.broadcast(carries),
-        (main[BUCKET] == F.col(KEY_BUCKET)) & main[group].eqNullSafe(F.col(KEY_GROUP)),
-        "left",
-    ).drop(KEY_BUCKET, KEY_GROUP)
+    if sums or dense_ranks:
+        carries = _carries(edge_rows, group, order, sums, dense_ranks)
+        main = main.join(
+            F.broadcast(carries),
+            (main[BUCKET] == F.col(KEY_BUCKET)) & main[group].eqNullSafe(F.col(KEY_GROUP)),
+            "left",
+        ).drop(KEY_BUCKET, KEY_GROUP)
     if shifts:
         fixes = _boundary_shifts(edge_rows, group, shifts)
         main = main.join(
@@ -157,6 +176,34 @@ def within_group(
     return main.select(*out)
 
 
+def _whole_groups(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    keys: Sequence[Column],
+    position: str | None,
+    shifts: Mapping[str, tuple[str, int]],
+    sums: Mapping[str, Column],
+    dense_ranks: Mapping[str, int],
+) -> DataFrame:
+    """The same columns from plain windows, one group per task."""
+    ordered = Window.partitionBy(group).orderBy(*keys)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = [F.col(c) for c in rows.columns]
+    if position:
+        out.append(F.row_number().over(ordered).cast("long").alias(position))
+    for name, (col, k) in shifts.items():
+        shifted = F.lag(col, k) if k > 0 else F.lead(col, -k)
+        out.append(shifted.over(ordered).alias(name))
+    out += [F.sum(expr).over(running).alias(name) for name, expr in sums.items() if name != position]
+    out += [
+        F.dense_rank().over(Window.partitionBy(group).orderBy(*[sort_key(c) for c in order[:m]]))
+        .cast("long").alias(name)
+        for name, m in dense_ranks.items()
+    ]
+    return rows.select(*out)
+
+
 def _crossing_groups(keyed: DataFrame, group: str) -> DataFrame:
     """(bucket, group) pairs of the groups that cross a bucket boundary, with
     whether the group enters the bucket from an earlier one and leaves it for

@@ -53,7 +53,8 @@ def brute_force(df, group, order):
     )
 
 
-def split(df, group, order, buckets):
+def split(df, group, order, buckets, max_group_rows=0):
+    """`max_group_rows=0` forces the bucketed plan whatever the group sizes."""
     return within_group(
         df, group, order,
         position="pos",
@@ -61,6 +62,7 @@ def split(df, group, order, buckets):
         running_sums={"run_v": F.coalesce("v", F.lit(0))},
         dense_ranks={"rank_k": 1},
         buckets=buckets,
+        max_group_rows=max_group_rows,
     )
 
 
@@ -93,3 +95,12 @@ def test_descending_order_and_spread(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert split(df, "g", ["k"], 4).count() == 0
+
+
+def test_whole_groups_when_small(spark):
+    df = spark.createDataFrame(made_up_rows(6, 200), SCHEMA)
+    order = ["k", "t"]
+    got = split(df, "g", order, 4, max_group_rows=10_000)
+    assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.dtypes == split(df, "g", order, 4).dtypes
+    assert ordered_rows(got) == ordered_rows(brute_force(df, "g", order))

@@ -1,0 +1,40 @@
+"""The ordered lifecycle steps give the same rows when every account is
+spread over range buckets, as happens to a large account on big data.
+
+Setting the largest group windowed whole to 0 rows forces the bucketed plan
+for every account; with a few buckets, many accounts cross bucket
+boundaries.
+"""
+
+import pytest
+
+from contractlens.operators.sequence import MAX_GROUP_ROWS_CONF
+from contractlens.plans import lifecycle as lc
+from contractlens.plans import lifecycle_sql as sql
+from contractlens.plans import marts
+from contractlens.plans import marts_sql as msql
+from oracle import assert_same_rows
+
+CASES = {
+    "all_partner_contracts": (lc.all_partner_contracts, sql.ALL_PARTNER_CONTRACTS_SQL),
+    "sequenced_contract_details": (lc.sequenced_contract_details, sql.SEQUENCED_CONTRACT_DETAILS_SQL),
+    "contract_lifecycle_report": (lc.contract_lifecycle_report, sql.CONTRACT_LIFECYCLE_REPORT_SQL),
+    "evergreen_chain_origin": (marts.evergreen_chain_origin, msql.EVERGREEN_CHAIN_ORIGIN_SQL),
+}
+
+
+@pytest.fixture
+def split_every_group(spark):
+    spark.conf.set(MAX_GROUP_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    yield
+    spark.conf.unset(MAX_GROUP_ROWS_CONF)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_bucketed_plan_matches_sql(spark, request, split_every_group, name, where):
+    location = request.getfixturevalue(where)
+    job, statement = CASES[name]
+    assert_same_rows(job(spark, location), location, statement)
