@@ -49,10 +49,10 @@ def contract_features(labelled: DataFrame, contracts: DataFrame) -> DataFrame:
         F.col("currencyisocode").alias("currency"),
     )
     rows = labelled.where(F.col("contract_id").isNotNull()).join(terms, "contract_id", "left")
-    sized = rows.join(
-        rows.groupBy("account_id").agg(F.count(F.lit(1)).cast("double").alias("account_contracts")),
-        "account_id",
+    sizes = rows.groupBy(F.col("account_id").alias("_size_account")).agg(
+        F.count(F.lit(1)).cast("double").alias("account_contracts")
     )
+    sized = rows.join(sizes, rows["account_id"].eqNullSafe(sizes["_size_account"])).drop("_size_account")
     churned = F.coalesce(F.col("is_churn").cast("long"), F.lit(0))
     ordered = within_group(
         sized, "account_id", ["contract_no", "contract_id", "order_id"],

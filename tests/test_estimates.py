@@ -82,3 +82,27 @@ def test_churn_scores_cover_live_contracts(spark, sf001):
         (F.col("status") == "Activated") & F.col("contract_id").isNotNull()
     ).select("contract_id").distinct().count()
     assert scores.select("contract_id").distinct().count() == live
+
+
+def test_contract_features_keep_every_row(spark):
+    """Account size and earlier churns on made-up rows, one of them without
+    an account."""
+    cols = [
+        "account_id", "contract_id", "order_id", "contract_no", "status", "sub_status", "is_churn",
+        "billing_type", "partner_subtype", "partner_tier", "geo", "previous_sub_status",
+        "next_partner_tier", "next_geo", "contract_rank", "is_net_new", "contract_start", "contract_end",
+    ]
+    base = dict.fromkeys(cols)
+    rows = [
+        {**base, "account_id": "A", "contract_id": "c1", "contract_no": "001", "is_churn": True},
+        {**base, "account_id": "A", "contract_id": "c2", "contract_no": "002", "is_churn": False},
+        {**base, "account_id": "A", "contract_id": "c3", "contract_no": "003", "is_churn": True},
+        {**base, "account_id": None, "contract_id": "c4", "contract_no": "001", "is_churn": True},
+    ]
+    types = {"is_churn": "boolean", "is_net_new": "boolean", "contract_rank": "bigint",
+             "contract_start": "date", "contract_end": "date"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in cols)
+    labelled = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+    contracts = spark.createDataFrame([], "id string, paymentterms string, paymentmethod string, currencyisocode string")
+    got = {r.contract_id: (r.account_contracts, r.earlier_churns) for r in risk.contract_features(labelled, contracts).collect()}
+    assert got == {"c1": (3.0, 0.0), "c2": (3.0, 1.0), "c3": (3.0, 1.0), "c4": (1.0, 0.0)}
