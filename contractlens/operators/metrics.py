@@ -225,11 +225,14 @@ def evergreen_chain_origin(sequenced: DataFrame, rules: Rules = DEFAULT_RULES) -
         position="_pos",
         running_sums={"_chain": F.when(converted, 0).otherwise(1).cast("long")},
     )
-    origins = chained.groupBy("account_id", "_chain").agg(
+    origins = chained.groupBy(F.col("account_id").alias("_origin_account"), F.col("_chain").alias("_origin_chain")).agg(
         F.min("_pos").alias("_origin_pos"),
         F.min_by(F.struct("contract_id", "effective_start"), "_pos").alias("_origin"),
     )
-    return chained.join(origins, ["account_id", "_chain"]).select(
+    same_chain = chained["account_id"].eqNullSafe(origins["_origin_account"]) & (
+        chained["_chain"] == origins["_origin_chain"]
+    )
+    return chained.join(origins, same_chain).select(
         "account_id", "contract_id", "order_id",
         (F.col("_pos") - F.col("_origin_pos")).cast("long").alias("chain_length"),
         F.col("_origin.contract_id").alias("origin_contract_id"),
