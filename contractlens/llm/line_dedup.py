@@ -148,7 +148,8 @@ def without_repeated_runs(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             yield pa.record_batch([*columns, pa.array(deleted, pa.int32())], [*names, "deleted_lines"])
 
     schema = StructType([*docs.schema.fields, StructField("deleted_lines", IntegerType())])
-    return docs.join(cuts, same, "left").drop("_doc", "_version").mapInArrow(cut, schema)
+    # Merged at any size: whether the cuts are few enough to broadcast must not decide the plan.
+    return docs.join(cuts.hint("merge"), same, "left").drop("_doc", "_version").mapInArrow(cut, schema)
 
 
 def _without_lines(text: str, spans: list[dict]) -> tuple[str, int]:
