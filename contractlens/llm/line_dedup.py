@@ -126,8 +126,9 @@ def later_copies(ranked: DataFrame, levels: int, least_words: int) -> DataFrame:
 
 def without_repeated_runs(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
     """The documents with the later copies of repeated line runs cut from their
-    text, all columns kept, and `deleted_lines`, the number of lines cut."""
-    levels = max(1, int(least_words).bit_length())
+    text, all columns kept, and `deleted_lines`, the number of lines cut (in place of
+    any column of that name)."""
+    docs, levels = docs.drop("deleted_lines"), max(1, int(least_words).bit_length())
     lines = stored(corpus_lines(docs, id_col=id_col, text_col=text_col))
     ranked = prefix_ranks(repeated_stretches(lines, least_words), levels)
     spans = later_copies(ranked, levels, least_words)
