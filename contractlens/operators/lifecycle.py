@@ -279,7 +279,7 @@ def sequence_details(details: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     balanced across tasks however large an account is."""
     by_no = within_group(
         details.select(*DETAIL_COLUMNS), "account_id", ["contract_no", *TIE_BREAKERS],
-        dense_ranks={"contract_rank": 1},
+        dense_rank="contract_rank",
         shifts={
             "previous_effective_start": ("effective_start", 1),
             "_end_1": ("contract_end", 1),

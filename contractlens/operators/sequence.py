@@ -1,35 +1,19 @@
 """Ordered windows within a group that stay balanced when one group is huge.
 
-`Window.partitionBy(group).orderBy(...)` puts every row of a group into one
-task. When a single group holds a large share of the rows (one large partner
-account can own a tenth of all contracts), that one task does the work of
-many and spills. `within_group` returns what these window functions return:
-row number, dense rank, lag or lead by a fixed offset, and running sums. But
-a group may be spread over many tasks:
-
-1. Range-partition the rows on (group, order keys, every column) into a fixed
-   number of buckets. The range bounds come from a sample of the keys, so a
-   large group spans many buckets, each holding a contiguous run of its order.
-   Appending every column makes the order total, so each bucket's rows sort
-   the same way wherever they are sorted.
-2. Window each (group, bucket) on its own.
-3. Correct the groups that cross a bucket boundary; there are at most
-   buckets - 1 crossings. Only the rows of those groups are windowed again,
-   and from them two tables are taken: the carry of each bucket (counts, sums
-   and distinct values of the group's earlier buckets) and the few rows on
-   either side of each boundary, for lag and lead. Both tables hold at most a
-   few rows per bucket. Their size is bounded by the bucket count, not by the
-   data, so they are broadcast.
-
-The input is first checkpointed to the session's checkpoint folder: every
-branch then reads the same rows, the input's plan is not repeated once per
-branch, and a lost executor costs a re-read rather than a re-run of the
-input. The largest group's row count (one partial aggregate) then picks the
-plan: when no group exceeds `max_group_rows` - a size one task sorts easily -
-plain windows per group are safe and need a single shuffle; otherwise the
-bucketed plan above runs. The bucket count is given explicitly, so adaptive
-execution does not coalesce the range partitions and a bucket id means the
-same range in every branch.
+`Window.partitionBy(group).orderBy(...)` puts every row of a group into one task.
+One partner account can own a tenth of all contracts, so `within_group` cuts each
+group into parts and returns what the plain window functions would:
+
+1. A row's part is computed from its own order keys alone: the first digits of a
+   contract number, the month of a date. Parts follow the order, and a row is in
+   the same part wherever the plan is run.
+2. Window functions run within each part.
+3. Each part is summed up in one row: row count, sums, distinct values, and the
+   few rows at either end. A window over these rows gives what a part takes over
+   from those before and after it, joined back on (group, part).
+
+All of it is one lazy plan: nothing runs until the result is read, and filters
+on the group reach the input.
 """
 
 from __future__ import annotations
@@ -38,16 +22,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from contractlens.session import shared_dir
+PART, POS, BACK = "_part", "_row", "_row_from_end"
 
-BUCKET, POS, COUNT = "_sq_bucket", "_sq_pos", "_sq_count"
-ENTERS, LEAVES = "_sq_enters", "_sq_leaves"
-KEY_BUCKET, KEY_GROUP, FIXED = "_sq_key_bucket", "_sq_key_group", "_sq_fixed"
-
-# Session setting for the largest group windowed in one task, in rows.
-MAX_GROUP_ROWS_CONF = "contractlens.sequence.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
+# Characters of a text key that name its part: a contract number without its last
+# three digits, and for rows that lack one, a record id without its last ones.
+NUMBER_PREFIX, ID_PREFIX = 5, 14
 
 
 def sort_key(name: str) -> Column:
@@ -57,8 +38,25 @@ def sort_key(name: str) -> Column:
     return F.col(name).asc_nulls_last()
 
 
-def _value_name(name: str) -> str:
-    return name[1:] if name.startswith("-") else name
+def order_part(df: DataFrame, order: Sequence[str]) -> Column:
+    """A value that never falls as rows advance in `order`. Rows without the first
+    key are told apart by the next one, and so on."""
+    pieces, missing = [], F.lit(True)
+    for i, name in enumerate(order):
+        key, kind = F.col(name.removeprefix("-")), df.schema[name.removeprefix("-")].dataType
+        if isinstance(kind, NumericType):
+            value = F.floor(key.cast("double") * (-1_000 if name.startswith("-") else 1_000)).cast("double")
+        elif name.startswith("-"):
+            break
+        elif isinstance(kind, StringType):
+            value = F.substring(key, 1, ID_PREFIX if i else NUMBER_PREFIX)
+        elif isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+            value = F.date_trunc("month", key)
+        else:
+            break
+        pieces += [F.when(missing, key.isNull()).alias(f"missing_{i}"), F.when(missing, value).alias(f"value_{i}")]
+        missing = missing & key.isNull()
+    return F.struct(*pieces) if pieces else F.struct(F.lit(0).alias("whole"))
 
 
 def within_group(
@@ -69,9 +67,7 @@ def within_group(
     position: str | None = None,
     shifts: Mapping[str, tuple[str, int]] | None = None,
     running_sums: Mapping[str, Column] | None = None,
-    dense_ranks: Mapping[str, int] | None = None,
-    buckets: int | None = None,
-    max_group_rows: int | None = None,
+    dense_rank: str | None = None,
 ) -> DataFrame:
     """Adds ordered-window columns computed within each `group`.
 
@@ -84,202 +80,65 @@ def within_group(
       group's ends.
     * `running_sums` - name -> expression summed from the group's first row
       through the current row (bigint or double, as Spark's sum gives).
-    * `dense_ranks` - name -> m: the dense rank on the first m order keys,
-      without tie-breakers, NULLs ranking last as one value.
-    * `buckets` - range partitions to spread groups over; defaults to the
-      session's shuffle partitions.
-    * `max_group_rows` - groups up to this many rows are windowed whole;
-      defaults to the session setting `contractlens.sequence.maxGroupRows`
-      or 1,000,000.
+    * `dense_rank` - name of the dense rank on the first order key, NULL
+      ranking last as one value (bigint).
 
     The result has the input's columns followed by the new ones."""
-    shifts = dict(shifts or {})
+    shifts, columns = dict(shifts or {}), df.columns
     sums = {position: F.lit(1).cast("long")} if position else {}
-    sums.update(running_sums or {})
-    dense_ranks = dict(dense_ranks or {})
-    spark = df.sparkSession
-    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = df.columns
+    sums |= running_sums or {}
     keys = [sort_key(c) for c in order] + [F.col(c).asc_nulls_last() for c in columns]
+    reach = max([0, *(abs(k) for _, k in shifts.values())])
 
-    if max_group_rows is None:
-        max_group_rows = int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
-    shared_dir(spark)
-    rows = df.checkpoint(eager=True)
-    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group_rows:
-        return _whole_groups(rows, group, order, keys, position, shifts, sums, dense_ranks)
-
-    keyed = rows.repartitionByRange(n, F.col(group).asc_nulls_first(), *keys).withColumn(
-        BUCKET, F.spark_partition_id()
-    )
-
-    part = Window.partitionBy(group, BUCKET)
+    rows = df.withColumn(PART, order_part(df, order))
+    part = Window.partitionBy(group, PART)
     ordered = part.orderBy(*keys)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def windowed(rows: DataFrame) -> DataFrame:
-        out = [F.col(c) for c in rows.columns]
-        out += [F.row_number().over(ordered).alias(POS), F.count(F.lit(1)).over(part).alias(COUNT)]
-        for name, (col, k) in shifts.items():
-            shifted = F.lag(col, k) if k > 0 else F.lead(col, -k)
-            out.append(shifted.over(ordered).alias(name))
-        out += [F.sum(expr).over(running).alias(name) for name, expr in sums.items()]
-        out += [
-            F.dense_rank().over(part.orderBy(*[sort_key(c) for c in order[:m]])).alias(name)
-            for name, m in dense_ranks.items()
-        ]
-        return rows.select(*out)
-
-    edges = _crossing_groups(keyed, group)
-    edge_rows = windowed(
-        keyed.join(
-            F.broadcast(edges),
-            (keyed[BUCKET] == F.col(KEY_BUCKET)) & keyed[group].eqNullSafe(F.col(KEY_GROUP)),
-        ).drop(KEY_BUCKET, KEY_GROUP)
-    )
-
-    main = windowed(keyed)
-    if sums or dense_ranks:
-        carries = _carries(edge_rows, group, order, sums, dense_ranks)
-        main = main.join(
-            F.broadcast(carries),
-            (main[BUCKET] == F.col(KEY_BUCKET)) & main[group].eqNullSafe(F.col(KEY_GROUP)),
-            "left",
-        ).drop(KEY_BUCKET, KEY_GROUP)
-    if shifts:
-        fixes = _boundary_shifts(edge_rows, group, shifts)
-        main = main.join(
-            F.broadcast(fixes),
-            (main[BUCKET] == F.col(KEY_BUCKET))
-            & main[group].eqNullSafe(F.col(KEY_GROUP))
-            & (main[POS] == F.col("_sq_key_pos")),
-            "left",
-        ).drop(KEY_BUCKET, KEY_GROUP, "_sq_key_pos")
-
-    out = [F.col(c) for c in columns]
-    if position:
-        out.append((F.col(position) + F.coalesce(F.col(f"_sq_carry_{position}"), F.lit(0))).alias(position))
-    for name, (_, k) in shifts.items():
-        reaches_out = (F.col(POS) <= k) if k > 0 else (F.col(COUNT) - F.col(POS) + 1 <= -k)
-        out.append(
-            F.when(F.col(FIXED).isNotNull() & reaches_out, F.col(f"_sq_fix_{name}"))
-            .otherwise(F.col(name))
-            .alias(name)
-        )
-    for name in sums:
-        if name == position:
-            continue
-        out.append((F.col(name) + F.coalesce(F.col(f"_sq_carry_{name}"), F.lit(0))).alias(name))
-    for name in dense_ranks:
-        out.append((F.col(name) + F.coalesce(F.col(f"_sq_carry_{name}"), F.lit(0))).cast("long").alias(name))
-    return main.select(*out)
-
-
-def _whole_groups(
-    rows: DataFrame,
-    group: str,
-    order: Sequence[str],
-    keys: Sequence[Column],
-    position: str | None,
-    shifts: Mapping[str, tuple[str, int]],
-    sums: Mapping[str, Column],
-    dense_ranks: Mapping[str, int],
-) -> DataFrame:
-    """The same columns from plain windows, one group per task."""
-    ordered = Window.partitionBy(group).orderBy(*keys)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = [F.col(c) for c in rows.columns]
-    if position:
-        out.append(F.row_number().over(ordered).cast("long").alias(position))
-    for name, (col, k) in shifts.items():
-        shifted = F.lag(col, k) if k > 0 else F.lead(col, -k)
-        out.append(shifted.over(ordered).alias(name))
-    out += [F.sum(expr).over(running).alias(name) for name, expr in sums.items() if name != position]
-    out += [
-        F.dense_rank().over(Window.partitionBy(group).orderBy(*[sort_key(c) for c in order[:m]]))
-        .cast("long").alias(name)
-        for name, m in dense_ranks.items()
-    ]
-    return rows.select(*out)
-
-
-def _crossing_groups(keyed: DataFrame, group: str) -> DataFrame:
-    """(bucket, group) pairs of the groups that cross a bucket boundary, with
-    whether the group enters the bucket from an earlier one and leaves it for
-    a later one. Rows sort by group first, so only a bucket's lowest group can
-    enter it and only its highest can leave; at most 2 rows per bucket."""
-    present = F.struct(F.col(group).isNotNull().alias("present"), F.col(group).alias("value"))
-    bounds = keyed.groupBy(BUCKET).agg(F.min(present).alias("lo"), F.max(present).alias("hi"))
-    by_bucket = Window.orderBy(BUCKET)
-    bounds = bounds.select(
-        BUCKET, "lo", "hi",
-        F.lag("hi").over(by_bucket).alias("prev_hi"),
-        F.lead("lo").over(by_bucket).alias("next_lo"),
-    )
-    entering = bounds.where(F.col("lo") == F.col("prev_hi")).select(
-        F.col(BUCKET).alias(KEY_BUCKET), F.col("lo.value").alias(KEY_GROUP),
-        F.lit(True).alias(ENTERS), F.lit(False).alias(LEAVES),
-    )
-    leaving = bounds.where(F.col("hi") == F.col("next_lo")).select(
-        F.col(BUCKET).alias(KEY_BUCKET), F.col("hi.value").alias(KEY_GROUP),
-        F.lit(False).alias(ENTERS), F.lit(True).alias(LEAVES),
-    )
-    return entering.unionByName(leaving).groupBy(KEY_BUCKET, KEY_GROUP).agg(
-        F.max(ENTERS).alias(ENTERS), F.max(LEAVES).alias(LEAVES)
-    )
-
-
-def _carries(
-    edge_rows: DataFrame, group: str, order: Sequence[str], sums: Mapping[str, Column], dense_ranks: Mapping[str, int]
+    placed = [F.row_number().over(ordered).alias(POS), (F.count(F.lit(1)).over(part) - F.row_number().over(ordered) + 1).alias(BACK)]
+
+    local = [F.coalesce(F.sum(e).over(running), F.lit(0)).alias(f"_sq_{n}") for n, e in sums.items()]
+    local += [(F.lag(c, k) if k > 0 else F.lead(c, -k)).over(ordered).alias(f"_sq_{n}") for n, (c, k) in shifts.items()]
+    if dense_rank:
+        local.append(F.dense_rank().over(part.orderBy(sort_key(order[0]))).alias(f"_sq_{dense_rank}"))
+    main = rows.select("*", *(placed if shifts else []), *local)
+
+    taken = _taken_over(rows.select("*", *placed) if shifts else rows, group, order[0], shifts, sums, dense_rank, reach)
+    joined = main.join(taken, main[group].eqNullSafe(taken["_sq_group"]) & main[PART].eqNullSafe(taken["_sq_of"]))
+
+    added = {n: F.col(f"_sq_{n}") + F.col(f"_sq_before_{n}") for n in sums}
+    for n, (_, k) in shifts.items():
+        if k > 0:
+            beyond = F.try_element_at("_sq_behind", (F.col(POS) - k - 1).cast("int"))
+            added[n] = F.when(F.col(POS) > k, F.col(f"_sq_{n}")).otherwise(beyond[n])
+        else:
+            beyond = F.try_element_at("_sq_ahead", (1 - k - F.col(BACK)).cast("int"))
+            added[n] = F.when(F.col(BACK) > -k, F.col(f"_sq_{n}")).otherwise(beyond[n])
+    if dense_rank:
+        added[dense_rank] = (F.col(f"_sq_{dense_rank}") + F.col(f"_sq_before_{dense_rank}")).cast("long")
+    names = [*([position] if position else []), *shifts, *(n for n in sums if n != position), *([dense_rank] if dense_rank else [])]
+    return joined.select(*[main[c] for c in columns], *[added[n].alias(n) for n in names])
+
+
+def _taken_over(
+    rows: DataFrame, group: str, first_key: str, shifts: Mapping[str, tuple[str, int]], sums: Mapping[str, Column],
+    dense_rank: str | None, reach: int,
 ) -> DataFrame:
-    """Per (bucket, group) entered from an earlier bucket: what the group's
-    earlier buckets add to the running sums and dense ranks."""
-    aggs = [F.max(ENTERS).alias(ENTERS)]
-    for name, m in dense_ranks.items():
-        prefix = F.struct(*[F.col(_value_name(c)) for c in order[:m]])
-        aggs += [
-            F.min_by(prefix, POS).alias(f"_sq_first_{name}"),
-            F.max_by(prefix, POS).alias(f"_sq_last_{name}"),
-        ]
-    # A bucket's last row holds the bucket's whole running sums and its
-    # number of distinct prefix values.
-    aggs += [F.max_by(name, POS).alias(f"_sq_total_{name}") for name in [*sums, *dense_ranks]]
-    stats = edge_rows.groupBy(BUCKET, group).agg(*aggs)
-
-    chain = Window.partitionBy(group).orderBy(BUCKET)
+    """Per group and part: what earlier parts add to sums and ranks, and the values
+    of the `reach` rows before the part and after it."""
+    totals = [F.coalesce(F.sum(e), F.lit(0)).alias(f"_sq_total_{n}") for n, e in sums.items()]
+    if dense_rank:  # A missing key is no value of its own here: it ranks behind all others.
+        totals.append(F.count_distinct(F.col(first_key.removeprefix("-"))).alias(f"_sq_total_{dense_rank}"))
+    if shifts:
+        values = F.struct(POS, *[F.col(c).alias(n) for n, (c, _) in shifts.items()])
+        totals += [F.sort_array(F.collect_list(F.when(F.col(at) <= reach, values))).alias(f"{at}s") for at in (POS, BACK)]
+    parts = rows.groupBy(F.col(group).alias("_sq_group"), F.col(PART).alias("_sq_of")).agg(*totals)
+    chain = Window.partitionBy("_sq_group").orderBy("_sq_of")
     before = chain.rowsBetween(Window.unboundedPreceding, -1)
-    through = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [F.col(BUCKET).alias(KEY_BUCKET), F.col(group).alias(KEY_GROUP), F.col(ENTERS)]
-    cols += [F.coalesce(F.sum(f"_sq_total_{name}").over(before), F.lit(0)).alias(f"_sq_carry_{name}") for name in sums]
-    for name in dense_ranks:
-        # A value running across a boundary is counted in both buckets.
-        repeats = F.coalesce(F.lag(f"_sq_last_{name}").over(chain) == F.col(f"_sq_first_{name}"), F.lit(False))
-        stats = stats.withColumn(f"_sq_repeat_{name}", repeats.cast("long"))
-        cols.append(
-            (
-                F.coalesce(F.sum(f"_sq_total_{name}").over(before), F.lit(0))
-                - F.sum(f"_sq_repeat_{name}").over(through)
-            ).alias(f"_sq_carry_{name}")
-        )
-    return stats.select(*cols).where(F.col(ENTERS)).drop(ENTERS)
-
-
-def _boundary_shifts(edge_rows: DataFrame, group: str, shifts: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """Lag and lead values for the rows within reach of a bucket boundary.
-
-    The first and last k rows of every crossing group's buckets, taken in
-    order, are contiguous around each boundary, so a lag or lead by at most k
-    over them gives the group-wide value for the rows near a boundary. At
-    most 2k rows per crossing group and bucket."""
-    k = max(abs(off) for _, off in shifts.values())
-    near = edge_rows.where((F.col(POS) <= k) | (F.col(COUNT) - F.col(POS) + 1 <= k))
-    across = Window.partitionBy(group).orderBy(BUCKET, POS)
-    cols = [
-        F.col(BUCKET).alias(KEY_BUCKET), F.col(group).alias(KEY_GROUP), F.col(POS).alias("_sq_key_pos"),
-        F.lit(True).alias(FIXED),
+    out = [
+        F.coalesce(F.sum(f"_sq_total_{n}").over(before), F.lit(0)).alias(f"_sq_before_{n}")
+        for n in [*sums, *([dense_rank] if dense_rank else [])]
     ]
-    for name, (col, off) in shifts.items():
-        shifted = F.lag(col, off) if off > 0 else F.lead(col, -off)
-        cols.append(shifted.over(across).alias(f"_sq_fix_{name}"))
-    return near.select(*cols)
+    if shifts:  # Every part has a row, so `reach` parts hold enough of them.
+        out.append(F.flatten(F.collect_list(f"{BACK}s").over(chain.rowsBetween(-reach, -1))).alias("_sq_behind"))
+        out.append(F.flatten(F.collect_list(f"{POS}s").over(chain.rowsBetween(1, reach))).alias("_sq_ahead"))
+    return parts.select("_sq_group", "_sq_of", *out)

@@ -1,7 +1,6 @@
 """`within_group` against Spark's own window functions.
 
-The rows are made up: one group holds most of them, so with a handful of
-buckets it spans several, and there are NULL groups, NULL order values,
+The rows are made up: one group holds most of them, and there are NULL groups, NULL order values,
 repeated order values and exact repeat rows.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from contractlens.operators.sequence import sort_key, within_group
+from contractlens.operators.sequence import order_part, sort_key, within_group
 
 SCHEMA = StructType([
     StructField("g", StringType()),
@@ -53,16 +52,13 @@ def brute_force(df, group, order):
     )
 
 
-def split(df, group, order, buckets, max_group_rows=0):
-    """`max_group_rows=0` forces the bucketed plan whatever the group sizes."""
+def ordered_step(df, group, order):
     return within_group(
         df, group, order,
         position="pos",
         shifts={"prev_v": ("v", 1), "prev2_t": ("t", 2), "next_v": ("v", -1), "next3_t": ("t", -3)},
         running_sums={"run_v": F.coalesce("v", F.lit(0))},
-        dense_ranks={"rank_k": 1},
-        buckets=buckets,
-        max_group_rows=max_group_rows,
+        dense_rank="rank_k",
     )
 
 
@@ -70,37 +66,27 @@ def ordered_rows(df):
     return sorted(df.collect(), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.mark.parametrize("seed,n,buckets", [(1, 300, 7), (2, 120, 3), (3, 40, 16), (4, 500, 1)])
-def test_matches_window_functions(spark, seed, n, buckets):
-    df = spark.createDataFrame(made_up_rows(seed, n), SCHEMA)
-    order = ["k", "t"]
-    got = split(df, "g", order, buckets)
-    want = brute_force(df, "g", order)
-    assert got.columns == want.columns
-    assert ordered_rows(got) == ordered_rows(want)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("seed,n,order", [(1, 300, ["k", "t"]), (2, 40, ["t", "k"]), (3, 400, ["-t", "k"]), (4, 0, ["k"])])
+def test_matches_window_functions(spark, seed, n, order, reuse):
+    rows = made_up_rows(seed, n)
+    df = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got, want = ordered_step(df, "g", order), brute_force(df, "g", order)
+        assert got.dtypes == [(c, "bigint" if c.startswith(("pos", "rank")) else t) for c, t in want.dtypes]
+        assert ordered_rows(got) == ordered_rows(want)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
-def test_descending_order_and_spread(spark):
+def test_large_groups_are_split_and_no_job_runs_early(spark):
     df = spark.createDataFrame(made_up_rows(5, 400), SCHEMA)
-    order = ["-t", "k"]
-    got = split(df, "g", order, 9)
-    assert ordered_rows(got) == ordered_rows(brute_force(df, "g", order))
-    hot_buckets = (
-        df.repartitionByRange(9, F.col("g").asc_nulls_first(), *[sort_key(c) for c in order])
-        .where(F.col("g") == "hot").select(F.spark_partition_id().alias("b")).distinct().count()
-    )
-    assert hot_buckets > 1
-
-
-def test_empty_input(spark):
-    df = spark.createDataFrame([], SCHEMA)
-    assert split(df, "g", ["k"], 4).count() == 0
-
-
-def test_whole_groups_when_small(spark):
-    df = spark.createDataFrame(made_up_rows(6, 200), SCHEMA)
-    order = ["k", "t"]
-    got = split(df, "g", order, 4, max_group_rows=10_000)
-    assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
-    assert got.dtypes == split(df, "g", order, 4).dtypes
-    assert ordered_rows(got) == ordered_rows(brute_force(df, "g", order))
+    assert df.where("g = 'hot'").select(order_part(df, ["t", "k"])).distinct().count() > 10
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "building the plan")
+    try:
+        ordered_step(df, "g", ["k", "t"])
+        assert not tracker.getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
