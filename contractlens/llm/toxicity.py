@@ -194,13 +194,14 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learns from the documents that `labels` marks 0 or 1. About `sample_rows` of
     each label are read, chosen by a hash of their id: two thirds for the lexicon,
-    the rest to fit the weights."""
+    the rest to fit the weights. That bounds the ids that are broadcast, so the
+    texts stay where they are."""
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["id"])
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = F.create_map(*[F.lit(x) for k in (0, 1) for x in (k, min(1.0, sample_rows / max(1, sizes.get(k, 0))))])
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     chosen = marks.where(place < share[F.col("toxic")])
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3))
     lexicon = learn_lexicon(sample.where(part < 2).select("text", "toxic"))
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
