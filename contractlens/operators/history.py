@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contractlens.operators.relational import checked_broadcast, top_with_ties
+from contractlens.operators.relational import top_with_ties
 
 
 def day_state(history: DataFrame, key: str = "id") -> DataFrame:
@@ -146,9 +146,7 @@ def snapshot_day_gaps(history: DataFrame, table_name: str) -> DataFrame:
         "id",
         F.explode(F.sequence(F.date_add("snapshot_date", 1), F.date_sub("_next", 1))).alias("missing_date"),
     )
-    table_days = checked_broadcast(
-        history.select(F.col("snapshot_date").alias("missing_date")).distinct().withColumn("_present", F.lit(True))
-    )
+    table_days = history.select(F.col("snapshot_date").alias("missing_date")).distinct().withColumn("_present", F.lit(True))
     return holes.join(table_days, "missing_date", "left").select(
         F.lit(table_name).alias("table_name"), "id", "missing_date",
         F.coalesce("_present", F.lit(False)).alias("table_has_day"),

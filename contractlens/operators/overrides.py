@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contractlens.operators.relational import checked_broadcast
 
 STRATEGIC_PARENT = "strategic_parent"
 EFFECTIVE_START = "effective_start"
@@ -47,25 +46,24 @@ def valid_overrides(overrides: DataFrame) -> DataFrame:
 
 
 def override_dates(overrides: DataFrame, kind: str) -> DataFrame:
-    """(record_id, override_date) of the valid rows of one dated kind,
-    broadcast when small."""
+    """(record_id, override_date) of the valid rows of one dated kind."""
     rows = valid_overrides(overrides).where(F.col("override_kind") == kind)
-    return checked_broadcast(rows.select("record_id", "override_date"))
+    return rows.select("record_id", "override_date")
 
 
 def override_ids(overrides: DataFrame, kind: str) -> DataFrame:
-    """record_id of the valid rows of one kind, broadcast when small."""
+    """record_id of the valid rows of one kind."""
     rows = valid_overrides(overrides).where(F.col("override_kind") == kind)
-    return checked_broadcast(rows.select("record_id").distinct())
+    return rows.select("record_id").distinct()
 
 
 def apply_overrides(overrides: DataFrame, accounts: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every correction row with the target it reaches and its validity.
 
-    The large tables are only filtered against the broadcast correction ids,
+    The large tables are only filtered against the correction ids,
     so they are scanned once and never shuffled."""
     rows = with_validity(overrides)
-    ids = checked_broadcast(rows.select("record_id").distinct())
+    ids = rows.select("record_id").distinct()
     found_accounts = accounts.select(F.col("id").alias("record_id")).join(ids, "record_id").distinct()
     found_contracts = contracts.select(F.col("id").alias("record_id")).join(ids, "record_id").distinct()
     acc = found_accounts.withColumn("_in_accounts", F.lit(True))

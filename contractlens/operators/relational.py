@@ -1,7 +1,7 @@
 """Relational helpers that pin down semantics Spark leaves open.
 
-Only what fixes a meaning lives here: NULL ordering, ties, and broadcasts that
-are guarded by a size check. Everything else is a plain DataFrame call.
+Only what fixes a meaning lives here: NULL ordering and ties. Everything else is
+a plain DataFrame call.
 """
 
 from __future__ import annotations
@@ -11,9 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tables at or under this many rows may be broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def asc_last(*cols: str) -> list[Column]:
     """Ascending sort keys with NULL last (NULL counts as the greatest)."""
@@ -25,16 +22,6 @@ def desc_first(*cols: str) -> list[Column]:
     return [F.col(c).desc_nulls_first() for c in cols]
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks `df` for broadcast only when it holds at most `max_rows` rows.
-
-    Meant for small lookup tables such as manual corrections. A larger table
-    is returned unmarked, so the join falls back to a shuffle join and AQE
-    decides at run time. Counting costs one job over the small table."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def top_with_ties(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Rows ranked first within each group of `keys`; tied rows all stay.
 
@@ -43,11 +30,3 @@ def top_with_ties(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     group arrives small."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def null_safe_join_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from contractlens.operators import daily as dl
 from contractlens.operators import orders as od
+from contractlens.plans.history import snapshot_key_audit
 from contractlens.rules import DEFAULT_RULES, Rules
+from contractlens.sources.sinks import overwrite_days, store_root
 from contractlens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -99,27 +101,20 @@ def pending_orders_daily(spark: SparkSession, location: str) -> DataFrame:
     return plan(spark, location).pending
 
 
-def report_key_conflicts(contract_hist: DataFrame) -> DataFrame:
-    """(id, snapshot day) keys of contract history held by differing rows."""
-    cols = [c for c in contract_hist.columns if c not in ("snapshot_date", "load_date")]
-    return (
-        contract_hist.select(*cols, "snapshot_date")
-        .distinct()
-        .groupBy("id", "snapshot_date")
-        .agg(F.count(F.lit(1)).alias("n_distinct"))
-        .where("n_distinct > 1")
-    )
-
-
-def daily_current_contract_report(spark: SparkSession, location: str) -> DataFrame:
+def daily_current_contract_report(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """The daily report: current contracts, then pending orders (a union that
-    keeps duplicates). Differing snapshots of one contract on one day are
-    counted and logged first, since they repeat report rows."""
+    keeps duplicates). Snapshot keys held by more than one row are audited and
+    logged first, since they repeat report rows. The report is written to `store`
+    by snapshot day, replacing only the days it has, and returned as stored."""
     p = plan(spark, location)
-    n = report_key_conflicts(p.t.contract_hist).count()
-    if n:
-        log.warning("crm_contract_hist: %d (id, snapshot day) keys hold differing rows", n)
-    return p.report
+    repeated = snapshot_key_audit(spark, location).count()
+    if repeated:
+        log.warning("%d history keys are held by more than one row", repeated)
+    store = store or store_root(spark, location, "daily_report")
+    overwrite_days(p.report, store)
+    days = p.t.contract_hist.select("snapshot_date").union(p.t.order_hist.select("snapshot_date")).distinct()
+    stored = spark.read.schema(p.report.schema).parquet(store)
+    return stored.join(days, "snapshot_date", "left_semi").select(*p.report.columns)
 
 
 def sorted_daily_report(spark: SparkSession, location: str) -> DataFrame:

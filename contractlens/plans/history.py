@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contractlens.operators import history as hs
 from contractlens.rules import DEFAULT_RULES
 from contractlens.sources import schemas
+from contractlens.sources.sinks import store_root, stored_table
 from contractlens.sources.tables import Tables
 
 CONTRACT_TRACKED = ["status", "sub_status", "startdate", "enddate", "date_of_cancellation", "mspbillingtype"]
@@ -70,9 +71,11 @@ def snapshot_day_gaps(spark: SparkSession, location: str) -> DataFrame:
     return _union([hs.snapshot_day_gaps(t.history(n), n) for n in schemas.HISTORY_TABLES])
 
 
-def snapshot_key_audit(spark: SparkSession, location: str) -> DataFrame:
-    """History keys held by more than one row, in every history table."""
+def snapshot_key_audit(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """History keys held by more than one row, in every history table, written to
+    the audit table at `store`."""
     t = Tables(spark, location)
-    return _union([
+    found = _union([
         hs.snapshot_key_audit(t.history(n), s.fieldNames(), n) for n, s in schemas.HISTORY_TABLES.items()
     ])
+    return stored_table(found, store or store_root(spark, location, "snapshot_key_audit"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from contractlens.operators import lifecycle as lc
 from contractlens.operators import orders as od
 from contractlens.rules import DEFAULT_RULES, Rules
+from contractlens.sources.sinks import store_root, stored_table
 from contractlens.sources.tables import Tables, check_unique_ids
 
 LIFECYCLE_CURRENT_TABLES = ("crm_contract", "crm_opportunity", "crm_account", "crm_user", "crm_order")
@@ -221,12 +222,13 @@ def classify_account(spark: SparkSession, location: str) -> DataFrame:
     return plan(spark, location).report
 
 
-def contract_lifecycle_report(spark: SparkSession, location: str) -> DataFrame:
+def contract_lifecycle_report(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """The lifecycle report: every partner contract and contract-less won
     order labelled net-new and/or churn, with partner attributes.
 
     Current tables are checked for repeated ids first; repeats are logged,
-    since they would multiply report rows."""
+    since they would multiply report rows. The report is written as the newest
+    version of the table at `store` and returned as stored."""
     tables = Tables(spark, location)
     check_unique_ids(tables, LIFECYCLE_CURRENT_TABLES)
-    return LifecyclePlan(tables).report
+    return stored_table(LifecyclePlan(tables).report, store or store_root(spark, location, "lifecycle_report"))

@@ -11,6 +11,7 @@ from contractlens.operators import overrides as ov
 from contractlens.operators import quality as qa
 from contractlens.session import shared_dir
 from contractlens.sources import schemas
+from contractlens.sources.sinks import overwrite_days, store_root, stored_table
 from contractlens.sources.tables import Tables, repeated_keys
 
 # Date columns checked per table: (table, columns, has snapshot days).
@@ -30,14 +31,16 @@ def apply_overrides(spark: SparkSession, location: str) -> DataFrame:
     return ov.apply_overrides(t.override, t.account, t.contract)
 
 
-def malformed_date_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    """Date texts that are neither blank nor a valid ISO date."""
+def malformed_date_quarantine(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Date texts that are neither blank nor a valid ISO date, written to the
+    quarantine table at `store`."""
     t = Tables(spark, location)
     frames = [
         qa.malformed_dates(t.history(name) if dated else t.raw(name), name, cols, dated)
         for name, cols, dated in DATE_COLUMNS
     ]
-    return reduce(DataFrame.unionByName, frames)
+    found = reduce(DataFrame.unionByName, frames)
+    return stored_table(found, store or store_root(spark, location, "malformed_dates"))
 
 
 def blank_null_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -76,9 +79,13 @@ def typed_current_contracts(spark: SparkSession, location: str) -> DataFrame:
     return qa.typed_current_contracts(t.contract)
 
 
-def typed_contract_snapshots(spark: SparkSession, location: str) -> DataFrame:
-    """Contract snapshots with typed dates, clock days and test flag."""
-    return qa.typed_contract_snapshots(Tables(spark, location).contract_hist)
+def typed_contract_snapshots(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Contract snapshots with typed dates, clock days and test flag, written to
+    `store` by snapshot day."""
+    typed = qa.typed_contract_snapshots(Tables(spark, location).contract_hist)
+    store = store or store_root(spark, location, "typed_contract_snapshots")
+    overwrite_days(typed, store)
+    return spark.read.schema(typed.schema).parquet(store).select(*typed.columns)
 
 
 def ultimate_parent_account(spark: SparkSession, location: str) -> DataFrame:

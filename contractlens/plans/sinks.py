@@ -3,37 +3,27 @@ snapshot day, the daily report refreshed day by day, the lifecycle report
 refreshed account by account, and the lifecycle report as a named view.
 
 Stored tables live in a folder the caller names, by default inside the
-cluster's shared folder (`spark.checkpoint.dir`). Every refresh replaces
-whole partitions with Spark's dynamic partition overwrite, so rerunning it -
-also after a stop at any point - leaves the same stored rows.
+cluster's shared folder (`spark.checkpoint.dir`). The daily report and the
+histories are replaced day by day and can always be derived again; the
+lifecycle report, which carries rows over, is replaced version by version.
+Rerunning a refresh - also after a stop at any point - leaves the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractlens.operators.relational import checked_broadcast
 from contractlens.plans.daily import DailyPlan
 from contractlens.plans.lifecycle import LifecyclePlan
 from contractlens.session import shared_dir
 from contractlens.sources import schemas
-from contractlens.sources.sinks import path_exists, publish_view, read_partitions, replace_partitions
+from contractlens.sources.sinks import has_table, publish_view, read_partitions, read_table, replace_partitions, store_root, write_table
 from contractlens.sources.tables import Tables, table_path
 
-BUCKETS = 64
-
-
-def store_root(spark: SparkSession, location: str, kind: str) -> str:
-    """A folder for the stored tables built from one source location."""
-    tag = hashlib.sha1(location.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/contractlens-store/{kind}-{tag}"
-
-
 def ingest_history(history: DataFrame) -> DataFrame:
     """The distinct rows of a history table with both clock days, laid out
     by range of (snapshot day, id): identical rows meet in one task, the
@@ -134,44 +124,27 @@ def daily_report_day_refresh(
     return read_partitions(spark, store, "snapshot_date", days).select(*DailyPlan.COLUMNS)
 
 
-def account_bucket(n_buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64("account_id"), F.lit(n_buckets)).cast("int")
-
-
 def lifecycle_account_refresh(
     spark: SparkSession,
     location: str,
     accounts: Iterable[str] | None = None,
     store: str | None = None,
-    n_buckets: int = BUCKETS,
 ) -> DataFrame:
     """Recomputes the lifecycle report for whole accounts (every account when
-    not given) and upserts them into the stored report, which is partitioned
-    by a hash bucket of the account id. The touched buckets are rewritten in
-    one job: their other accounts' rows are carried over unchanged. Returns
-    the stored rows of the accounts."""
-    shared_dir(spark)
+    not given) and puts them in the stored report in place of their earlier rows.
+    The new version of the table becomes visible in one step, with the other
+    accounts' rows carried over unchanged. Returns the stored rows of the accounts."""
     store = store or store_root(spark, location, "lifecycle_report")
-    tables = Tables(spark, location)
+    fresh = LifecyclePlan(Tables(spark, location)).report
     if accounts is None:
-        ids = (
-            tables.account.select(F.col("id").alias("account_id"))
-            .union(tables.contract.select("accountid"))
-            .union(tables.opportunity.select("accountid"))
-            .distinct()
-        )
-    else:
-        ids = spark.createDataFrame([(a,) for a in sorted(set(accounts))], "account_id string")
-    ids = checked_broadcast(ids.where(F.col("account_id").isNotNull()).checkpoint())
-    buckets = sorted(r[0] for r in ids.select(account_bucket(n_buckets)).distinct().collect())
-    report = LifecyclePlan(tables).report
-    fresh = report.join(ids, "account_id", "left_semi").withColumn("account_bucket", account_bucket(n_buckets))
-    if path_exists(spark, store):
-        kept = read_partitions(spark, store, "account_bucket", buckets).join(ids, "account_id", "left_anti")
-        fresh = kept.select(*fresh.columns).unionByName(fresh)
-    replace_partitions(fresh.checkpoint(), store, "account_bucket", buckets)
-    stored = spark.read.parquet(store).join(ids, "account_id", "left_semi")
-    return stored.select(*report.columns)
+        write_table(fresh, store)
+        return read_table(spark, store)
+    ids = spark.createDataFrame([(a,) for a in sorted(set(accounts))], "account_id string")
+    rows = fresh.join(ids, "account_id", "left_semi")
+    if has_table(spark, store):
+        rows = rows.unionByName(read_table(spark, store).join(ids, "account_id", "left_anti"))
+    write_table(rows.select(*fresh.columns), store)
+    return read_table(spark, store).join(ids, "account_id", "left_semi").select(*fresh.columns)
 
 
 def lifecycle_report_view(spark: SparkSession, location: str, name: str = "contract_lifecycle_report") -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from contractlens.operators.orders import DAILY_COLUMNS
 from contractlens.plans.daily import DailyPlan
-from contractlens.plans.sinks import days_to_rebuild, refresh_daily_days, restricted, store_root
+from contractlens.plans.sinks import days_to_rebuild, refresh_daily_days, restricted
 from contractlens.session import shared_dir
 from contractlens.sources import schemas
-from contractlens.sources.sinks import path_exists, replace_partitions
+from contractlens.sources.sinks import path_exists, replace_partitions, store_root
 from contractlens.sources.tables import Tables
 from contractlens.streaming.snapshots import SnapshotMerger, arrival_stream, run_to_end
 

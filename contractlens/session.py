@@ -33,8 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored tables: the
     `spark.checkpoint.dir` the session names.
 
-    When the session names none - a local run or a test - a fresh folder is
-    made once per application and used as the checkpoint folder."""
+    When a local session names none, as in a test, a fresh folder is made once per
+    application and used as the checkpoint folder. On a cluster the executors
+    could not share it, so there the setting is required."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -45,6 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     if app not in _LOCAL_SHARED and sc.getCheckpointDir():
         _LOCAL_SHARED[app] = sc.getCheckpointDir()
     if app not in _LOCAL_SHARED:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         _LOCAL_SHARED[app] = tempfile.mkdtemp(prefix="contractlens-")
         sc.setCheckpointDir(_LOCAL_SHARED[app] + "/checkpoints")
     return _LOCAL_SHARED[app]

@@ -1,20 +1,29 @@
 """Writing reports and snapshot tables.
 
-Stored tables are Parquet folders partitioned by one column. Refreshes
-replace whole partitions with Spark's dynamic partition overwrite: only the
-partitions present in the new rows are swapped, at job commit, so a rerun
-after a stop rewrites the same partitions with the same rows. A partition
-that must end up empty is overwritten with an empty frame through Spark, so
-no file is ever removed by hand.
+Stored tables are Parquet folders of one of two kinds:
+
+* *Versioned tables* hold a whole result. Each write adds a version folder, and
+  readers take the newest one whose job has finished. Finishing is one step, so
+  readers see the old table or the new one, and a stop loses nothing.
+* *Partitioned tables* hold rows that can be derived again from their source.
+  Refreshes replace whole partitions with Spark's dynamic partition overwrite. A
+  stop in the middle can leave a partition out until the refresh is run again. A
+  partition that must end up empty is overwritten with an empty frame through
+  Spark.
+
+No file is ever removed by hand.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contractlens.session import shared_dir
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -23,9 +32,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def store_root(spark: SparkSession, location: str, kind: str) -> str:
+    """A folder for the stored tables built from one source location."""
+    tag = hashlib.sha1(location.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/contractlens-store/{kind}-{tag}"
+
+
+def _versions(spark: SparkSession, path: str, file: str = "") -> list[int]:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/version=*{file}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(str(f.getPath()).rpartition("version=")[2].split("/")[0]) for f in found)
+
+
 def write_table(df: DataFrame, path: str) -> None:
-    """Writes a whole report, replacing the previous version."""
-    df.write.mode("overwrite").parquet(path)
+    """Writes a whole result as the newest version of the table at `path`."""
+    number = max(_versions(df.sparkSession, path), default=0) + 1
+    df.write.parquet(f"{path}/version={number:08d}")
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    return bool(_versions(spark, path, "/_SUCCESS"))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of the table at `path`."""
+    return spark.read.parquet(f"{path}/version={_versions(spark, path, '/_SUCCESS')[-1]:08d}")
+
+
+def stored_table(df: DataFrame, path: str) -> DataFrame:
+    """Writes a result and returns it as stored."""
+    write_table(df, path)
+    return read_table(df.sparkSession, path)
+
+
+def overwrite_days(df: DataFrame, path: str) -> None:
+    """Replaces the days of `snapshot_date` that `df` holds; others stay."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(path)
+    )
 
 
 def partition_value(value) -> str:

@@ -7,7 +7,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from contractlens.plans import daily, lifecycle, sinks
+from contractlens.plans import daily, lifecycle, quality, sinks
+from contractlens.sources.sinks import has_table, read_table, write_table
 from contractlens.sources.tables import Tables
 from oracle import rows_of_spark
 
@@ -48,12 +49,33 @@ def test_account_refresh_upserts_whole_accounts(spark, sf001, tmp_path):
     store = str(tmp_path / "lifecycle")
     full = lifecycle.contract_lifecycle_report(spark, sf001)
     sinks.lifecycle_account_refresh(spark, sf001, store=store)
-    stored = spark.read.parquet(store).select(*full.columns)
-    assert rows_of_spark(stored) == rows_of_spark(full)
+    assert rows_of_spark(read_table(spark, store)) == rows_of_spark(full)
 
     accounts = [r[0] for r in full.select("account_id").distinct().orderBy("account_id").limit(2).collect()]
     accounts.append("made-up-account")
     got = sinks.lifecycle_account_refresh(spark, sf001, accounts=accounts, store=store)
     assert rows_of_spark(got) == rows_of_spark(full.where(F.col("account_id").isin(accounts)))
-    stored = spark.read.parquet(store).select(*full.columns)
-    assert rows_of_spark(stored) == rows_of_spark(full)
+    assert rows_of_spark(read_table(spark, store)) == rows_of_spark(full)
+
+
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
+    store = str(tmp_path / "report")
+    assert not has_table(spark, store)
+    write_table(spark.range(3), store)
+    write_table(spark.range(5), store)
+    (tmp_path / "report" / "version=00000002" / "_SUCCESS").unlink()  # as if stopped before the job was finished
+    assert read_table(spark, store).count() == 3
+    write_table(spark.range(7), store)
+    assert read_table(spark, store).count() == 7
+
+
+def test_reports_are_stored_and_rewritten(spark, odd, tmp_path):
+    store = str(tmp_path / "daily")
+    full = daily.daily_current_contract_report(spark, odd, store=store)
+    rows = rows_of_spark(full)
+    other_day = dt.date(2023, 1, 1)  # A made-up day that the report does not produce.
+    sinks.replace_partitions(full.limit(2).withColumn("snapshot_date", F.lit(other_day)).checkpoint(), store, "snapshot_date", [other_day])
+    assert rows_of_spark(daily.daily_current_contract_report(spark, odd, store=store)) == rows
+    assert spark.read.parquet(store).where(F.col("snapshot_date") == other_day).count() == 2
+    quarantine = quality.malformed_date_quarantine(spark, odd, store=str(tmp_path / "dates"))
+    assert rows_of_spark(read_table(spark, str(tmp_path / "dates"))) == rows_of_spark(quarantine)
