@@ -26,17 +26,17 @@ ovr AS (
                ELSE override_date IS NULL END
 )"""
 
+# A group without any readable day has no earliest one, and all its orders stay.
 FIRST_ORDERS_CTE = f"""
+activations AS (
+    SELECT accountid AS account_id, contract_id, id AS order_id, {lenient('activateddate')} AS activated_date
+    FROM crm_order
+    WHERE type = 'New' AND status = 'Activated'
+      AND accountid IN (SELECT id FROM crm_account WHERE NOT test_account AND partner_type = 'MSP')
+),
 fo AS (
-    SELECT account_id, contract_id, order_id, activated_date FROM (
-        SELECT o.accountid AS account_id, o.contract_id, o.id AS order_id,
-               {lenient('o.activateddate')} AS activated_date,
-               dense_rank() OVER (PARTITION BY o.accountid, o.contract_id
-                                  ORDER BY {lenient('o.activateddate')} ASC NULLS LAST) AS r
-        FROM crm_order o JOIN crm_account a ON a.id = o.accountid
-        WHERE o.status = 'Activated' AND o.type = 'New'
-          AND a.partner_type = 'MSP' AND a.test_account = false
-    ) WHERE r = 1
+    FROM activations
+    QUALIFY activated_date IS NOT DISTINCT FROM min(activated_date) OVER (PARTITION BY account_id, contract_id)
 )"""
 
 CHAIN_CTES = f"""
@@ -74,24 +74,32 @@ enr AS (
     LEFT JOIN crm_user u1 ON u1.id = r.deal_owner
     LEFT JOIN fo ON fo.contract_id = r.id
 ),
+waiting AS (
+    SELECT opportunityid AS opportunity_id, id AS order_id,
+           {lenient('activateddate')} AS effective_start, {lenient('effectivedate')} AS contract_start
+    FROM crm_order
+    WHERE coalesce(contract_id, '') = '' AND status = 'Activated' AND {lenient('effectivedate')} >= DATE '2021-02-01'
+),
+won AS (
+    SELECT id AS opportunity_id, accountid AS account_id, ownerid AS seller, {lenient('closedate')} AS closed
+    FROM crm_opportunity
+    WHERE stagename IN ('Closed Won', 'Closed Won-Finance') AND type = 'New Business'
+),
+partners AS (
+    SELECT id AS account_id, partner_type, ownerid AS keeper,
+           CASE WHEN parentid <> '' THEN parentid END AS parent_id,
+           CASE WHEN mspbillingtype <> '' THEN mspbillingtype END AS billing_type
+    FROM crm_account WHERE partner_type = 'MSP'
+),
 unc AS (
-    SELECT a.id AS account_id, nullif(a.parentid, '') AS parent_id, a.partner_type,
-           o.id AS opportunity_id, o2.id AS order_id, u.name AS account_owner_name,
-           u1.name AS opportunity_owner_name, CAST(NULL AS VARCHAR) AS contract_id,
-           CAST(NULL AS VARCHAR) AS contract_no, CAST(NULL AS VARCHAR) AS status,
-           CAST(NULL AS VARCHAR) AS sub_status, nullif(a.mspbillingtype, '') AS billing_type,
-           {lenient('o2.activateddate')} AS effective_start,
-           {lenient('o2.effectivedate')} AS contract_start, CAST(NULL AS DATE) AS contract_end
-    FROM crm_opportunity o
-    JOIN crm_account a ON a.id = o.accountid
-    JOIN crm_order o2 ON o2.opportunityid = o.id
-    LEFT JOIN crm_user u ON u.id = a.ownerid
-    LEFT JOIN crm_user u1 ON u1.id = o.ownerid
-    WHERE o.type = 'New Business' AND o.stagename IN ('Closed Won', 'Closed Won-Finance')
-      AND a.partner_type = 'MSP' AND o2.status = 'Activated'
-      AND {lenient('o2.effectivedate')} > {lenient('o.closedate')}
-      AND {lenient('o2.effectivedate')} > DATE '2021-01-31'
-      AND nullif(o2.contract_id, '') IS NULL
+    SELECT account_id, parent_id, partner_type, opportunity_id, order_id,
+           keepers.name AS account_owner_name, sellers.name AS opportunity_owner_name,
+           NULL::VARCHAR AS contract_id, NULL::VARCHAR AS contract_no, NULL::VARCHAR AS status, NULL::VARCHAR AS sub_status,
+           billing_type, effective_start, contract_start, NULL::DATE AS contract_end
+    FROM waiting JOIN won USING (opportunity_id) JOIN partners USING (account_id)
+    LEFT JOIN crm_user keepers ON keepers.id = keeper
+    LEFT JOIN crm_user sellers ON sellers.id = seller
+    WHERE closed < contract_start
 ),
 base AS (
     SELECT *, lag(sub_status) OVER (
