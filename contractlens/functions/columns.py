@@ -41,11 +41,12 @@ def lenient_date(c: Column | str) -> Column:
 
 
 def lenient_timestamp(c: Column | str) -> Column:
-    """The first 19 characters read as yyyy-MM-ddTHH:mm:ss, else NULL."""
+    """The first 19 characters read as yyyy-MM-ddTHH:mm:ss, else NULL. A wall-clock
+    time, whatever the session's time zone."""
     c = col_of(c)
     return F.when(
         c.rlike(ISO_DATETIME_PREFIX),
-        F.try_to_timestamp(F.substring(c, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"),
+        F.substring(c, 1, 19).try_cast("timestamp_ntz"),
     )
 
 

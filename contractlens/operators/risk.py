@@ -4,10 +4,10 @@ churn rules, applied to live contracts.
 Features are what is known about a contract while it is live: billing type,
 partner subtype, tier and geo, payment terms, method and currency, its place
 in the account's sequence, the previous contract's sub-status, how many
-earlier contracts of the account churned, whether it was new business, its
-planned term, and the size of the account's contract history. Training and scoring are Spark ML stages, so the
-model is fitted with distributed aggregation and scores are computed in the
-executors.
+earlier contracts of the account churned, and its planned term. The term runs to
+the end date that was agreed; a cancellation date would give the outcome away.
+Training and scoring are Spark ML stages, so the model is fitted with distributed
+aggregation and scores are computed in the executors.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contractlens.functions.columns import lenient_date
 from contractlens.operators.sequence import within_group
 from contractlens.rules import DEFAULT_RULES, Rules
 
@@ -29,8 +30,7 @@ CATEGORICAL = [
     "payment_terms", "payment_method", "currency",
 ]
 NUMERIC = [
-    "contract_rank", "was_net_new", "planned_term_days", "open_ended", "account_contracts",
-    "earlier_churns",
+    "contract_rank", "planned_term_days", "open_ended", "earlier_churns",
 ]
 
 
@@ -40,37 +40,31 @@ def category(c: Column) -> Column:
 
 
 def contract_features(labelled: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One row per labelled lifecycle row with a contract, with features.
-    `contracts` is the current contract table, for payment terms."""
+    """One row per contract of the labelled lifecycle rows, with features. Of rows
+    that repeat a contract the least one counts. `contracts` is the current
+    contract table, for payment terms and the agreed end date."""
     terms = contracts.select(
         F.col("id").alias("contract_id"),
         F.col("paymentterms").alias("payment_terms"),
         F.col("paymentmethod").alias("payment_method"),
         F.col("currencyisocode").alias("currency"),
+        lenient_date("enddate").alias("planned_end"),
     )
-    rows = labelled.where(F.col("contract_id").isNotNull()).join(terms, "contract_id", "left")
-    sizes = rows.groupBy(F.col("account_id").alias("_size_account")).agg(
-        F.count(F.lit(1)).cast("double").alias("account_contracts")
-    )
-    sized = rows.join(sizes, rows["account_id"].eqNullSafe(sizes["_size_account"])).drop("_size_account")
+    known = labelled.where(F.col("contract_id").isNotNull())
+    rows = known.groupBy(F.col("contract_id").alias("_contract")).agg(F.min(F.struct(*known.columns)).alias("row"))
+    rows = rows.select("row.*").join(terms, "contract_id", "left")
     churned = F.coalesce(F.col("is_churn").cast("long"), F.lit(0))
     ordered = within_group(
-        sized, "account_id", ["contract_no", "contract_id", "order_id"],
+        rows, "account_id", ["contract_no", "contract_id", "order_id"],
         running_sums={"_churns_through": churned},
     )
-    term = F.datediff("contract_end", "contract_start")
-    filled = {
-        "partner_tier": F.coalesce("partner_tier", "next_partner_tier"),
-        "geo": F.coalesce("geo", "next_geo"),
-    }
+    term = F.datediff("planned_end", "contract_start")
     return ordered.select(
         "account_id", "contract_id", "status", "sub_status", "is_churn",
-        *[category(filled.get(c, F.col(c))).alias(c) for c in CATEGORICAL],
+        *[category(F.col(c)).alias(c) for c in CATEGORICAL],
         F.col("contract_rank").cast("double").alias("contract_rank"),
-        F.col("is_net_new").cast("double").alias("was_net_new"),
         F.coalesce(term, F.lit(0)).cast("double").alias("planned_term_days"),
-        F.col("contract_end").isNull().cast("double").alias("open_ended"),
-        "account_contracts",
+        F.col("planned_end").isNull().cast("double").alias("open_ended"),
         (F.col("_churns_through") - churned).cast("double").alias("earlier_churns"),
     )
 

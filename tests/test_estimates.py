@@ -4,6 +4,7 @@ held-out data."""
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -82,11 +83,12 @@ def test_churn_scores_cover_live_contracts(spark, sf001):
         (F.col("status") == "Activated") & F.col("contract_id").isNotNull()
     ).select("contract_id").distinct().count()
     assert scores.select("contract_id").distinct().count() == live
+    assert len(rows) == live
 
 
-def test_contract_features_keep_every_row(spark):
-    """Account size and earlier churns on made-up rows, one of them without
-    an account."""
+def test_contract_features_are_known_while_the_contract_is_live(spark):
+    """Made-up rows: one contract without an account, one listed twice. The end
+    that a cancellation sets changes no feature."""
     cols = [
         "account_id", "contract_id", "order_id", "contract_no", "status", "sub_status", "is_churn",
         "billing_type", "partner_subtype", "partner_tier", "geo", "previous_sub_status",
@@ -102,7 +104,17 @@ def test_contract_features_keep_every_row(spark):
     types = {"is_churn": "boolean", "is_net_new": "boolean", "contract_rank": "bigint",
              "contract_start": "date", "contract_end": "date"}
     schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in cols)
-    labelled = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
-    contracts = spark.createDataFrame([], "id string, paymentterms string, paymentmethod string, currencyisocode string")
-    got = {r.contract_id: (r.account_contracts, r.earlier_churns) for r in risk.contract_features(labelled, contracts).collect()}
-    assert got == {"c1": (3.0, 0.0), "c2": (3.0, 1.0), "c3": (3.0, 1.0), "c4": (1.0, 0.0)}
+    contracts = spark.createDataFrame(
+        [("c1", None, None, None, "2022-01-31"), ("c2", None, None, None, "")],
+        "id string, paymentterms string, paymentmethod string, currencyisocode string, enddate string",
+    )
+
+    def features(end):
+        ended = [{**r, "contract_start": dt.date(2022, 1, 1), "contract_end": end} for r in [*rows, {**rows[0], "order_id": "o"}]]
+        labelled = spark.createDataFrame([tuple(r[c] for c in cols) for r in ended], schema)
+        return sorted(risk.contract_features(labelled, contracts).collect(), key=lambda r: r.contract_id)
+
+    found = features(None)
+    assert found == features(dt.date(2022, 1, 9))
+    got = [(r.contract_id, r.earlier_churns, r.planned_term_days, r.open_ended) for r in found]
+    assert got == [("c1", 0.0, 30.0, 0.0), ("c2", 1.0, 0.0, 1.0), ("c3", 1.0, 0.0, 1.0), ("c4", 0.0, 0.0, 1.0)]
