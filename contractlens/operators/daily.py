@@ -6,15 +6,11 @@ their (account, day, status) - or are open-ended - and are still live or
 within the grace period, the one with the highest contract number per load
 day.
 
-Scale notes. Snapshot tables grow as records times days, and every key here
-includes the day, so even an account holding a third of all contracts spreads
-over as many keys as there are days. The group maximum of end dates is a
-partial aggregate joined back, not a window: a hot account-day is
-pre-aggregated per task, and the join back is a plain equi-join that AQE can
-split when a key is skewed. It shares its (account, day) shuffle with the
-same-day account join, so the snapshot rows are shuffled once. The top-1 per
-load day is a dense rank filtered to 1, planned with a partial group limit
-before its shuffle, so only each task's leaders move.
+Scale notes. One account can hold a large share of a day's contracts, so no step
+gathers an account-day whole. Of contracts that end on the same day only those with
+the highest number can win; a dense rank filtered to 1, planned with a group limit
+before its shuffle, leaves just these. The latest end is a partial aggregate, joined
+to the few rows left. The winner per load day is found by such a rank again.
 """
 
 from __future__ import annotations
@@ -103,22 +99,26 @@ def status_group_max_end(contract_hist: DataFrame, overrides: DataFrame, rules:
 NULL_STATUS = "\u0000"
 
 
-def with_latest_end(contract_hist: DataFrame, overrides: DataFrame, rules: Rules) -> DataFrame:
-    """Unconverted snapshots with `_eligible`, `max_end` (the group maximum,
-    NULL for rows outside the group) and `_latest` (the row survives: it is
-    open-ended, or counted and ending on the maximum).
+def with_eligibility(contract_hist: DataFrame, overrides: DataFrame, rules: Rules) -> DataFrame:
+    """Unconverted snapshots with `_end_key` and `_eligible` (the row counts toward
+    its group's latest end)."""
+    return with_end_key(contract_hist.where(unconverted(rules)), overrides, rules).withColumn(
+        "_eligible", F.coalesce(in_end_group(rules), F.lit(False))
+    )
+
+
+def with_latest_end(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Adds to `rows` the `max_end` of their group in `counted` (NULL for rows outside
+    the group) and `_latest` (the row survives: it is open-ended, or counted and
+    ending on the maximum). Both come from `with_eligibility`.
 
     The maxima are aggregated per (account, day, status) - partially, per
     task - and then packed per (account, day) into a map with one entry per
     status. The join back is therefore keyed by (account, day), the key of
-    the same-day account join that follows, so both joins share one shuffle
-    of the snapshot rows."""
-    rows = with_end_key(contract_hist.where(unconverted(rules)), overrides, rules).withColumn(
-        "_eligible", in_end_group(rules)
-    )
+    the same-day account join that follows, so both joins share one shuffle."""
     status_key = F.coalesce(F.col("status"), F.lit(NULL_STATUS))
     per_status = (
-        rows.where("_eligible")
+        counted.where("_eligible")
         .groupBy("accountid", "snapshot_date", status_key.alias("_status"))
         .agg(F.max("_end_key").alias("_max"))
     )
@@ -134,11 +134,23 @@ def with_latest_end(contract_hist: DataFrame, overrides: DataFrame, rules: Rules
     ).drop("_maxima", "_end_key")
 
 
+def contenders(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The snapshots with the highest contract number among those of an account, day
+    and status that end on the same day. The others can't be current: whatever
+    drops the highest drops them too."""
+    alike = ["accountid", "snapshot_date", "load_date", "status", "_eligible", "_open", "_end"]
+    marked = rows.withColumns({
+        "_no": contract_no("name", rules.contract_no_length), "_open": is_blank("enddate"), "_end": lenient_date("enddate"),
+    })
+    return top_with_ties(marked, alike, desc_first("_no")).drop("_open", "_end")
+
+
 def latest_ending_contracts(contract_hist: DataFrame, overrides: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Snapshots that end last within their account, day and status, plus
     every open-ended one (even one not yet started)."""
+    rows = with_eligibility(contract_hist, overrides, rules)
     return (
-        with_latest_end(contract_hist, overrides, rules)
+        with_latest_end(rows, rows)
         .where("_latest")
         .select(
             F.col("id").alias("contract_id"),
@@ -226,9 +238,10 @@ def current_contract_per_day(
     still eliminate its siblings. Within (account, load day) the highest
     contract number wins, NULL counted highest, ties kept. Identical rows
     collapse."""
+    rows = with_eligibility(contract_hist, overrides, rules)
     candidates = (
-        with_latest_end(contract_hist, overrides, rules)
-        .where(F.col("_latest") & eligible_snapshot(rules) & within_grace(rules))
+        with_latest_end(contenders(rows.where(eligible_snapshot(rules) & within_grace(rules)), rules), rows)
+        .where("_latest")
         .select(
             F.col("id").alias("contract_id"),
             F.col("accountid").alias("account_id"),
@@ -243,12 +256,13 @@ def current_contract_per_day(
             "paymentmethod",
             "paymentterms",
             "name",
+            "_no",
             F.col("mspbillingtype").alias("_contract_billing"),
         )
     )
     aligned = candidates.join(
         account_day_attributes(account_hist, user_hist, rules), ["account_id", "snapshot_date"]
-    ).withColumn("_no", contract_no("name", rules.contract_no_length))
+    )
     ranked = top_with_ties(aligned, ["account_id", "load_date"], desc_first("_no"))
     # The first-order lookup never removes a row and the rank reads only
     # contract numbers, so joining it after ranking gives the same rows while
