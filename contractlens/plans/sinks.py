@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def days_to_rebuild(tables: Tables, days: list[dt.date]) -> list[dt.date]:
 
 def restricted(tables: Tables, contract_days: list[dt.date], report_days: list[dt.date]) -> Tables:
     """The same tables with the history cut to the days a rebuild reads."""
-    out = Tables(tables.spark, tables.location, tables.history_location)
+    out = copy(tables)
     wide = F.col("snapshot_date").isin(contract_days)
     narrow = F.col("snapshot_date").isin(report_days)
     out.__dict__["contract_hist"] = tables.contract_hist.where(wide)

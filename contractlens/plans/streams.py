@@ -8,19 +8,17 @@ files. The returned DataFrame reads the stored result.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from contractlens.operators.alerts import SIGHTINGS, contract_loss_alerts, contract_sightings
 from contractlens.operators.orders import DAILY_COLUMNS
 from contractlens.plans.daily import DailyPlan
 from contractlens.plans.sinks import days_to_rebuild, refresh_daily_days, restricted
 from contractlens.session import shared_dir
 from contractlens.sources import schemas
-from contractlens.sources.sinks import path_exists, replace_partitions, store_root
+from contractlens.sources.sinks import path_exists, read_batches, replace_partitions, store_root, write_batch
 from contractlens.sources.tables import Tables
-from contractlens.streaming.snapshots import SnapshotMerger, arrival_stream, run_to_end
+from contractlens.streaming.snapshots import Arrivals, arrival_stream, run_to_end
 
 PENDING_SOURCES = ["crm_order_hist", "crm_opportunity_hist", "crm_account_hist", "crm_user_hist"]
 
@@ -32,11 +30,11 @@ def _empty_schema() -> str:
 def stream_snapshot_dedupe(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Contract snapshots as they stream in, each distinct row kept once."""
     shared_dir(spark)
-    root = store_root(spark, location, "stream-snapshot-dedupe")
-    merger = SnapshotMerger(spark, location, f"{root}/history", ["crm_contract_hist"])
-    stream = arrival_stream(spark, location, ["crm_contract_hist"], max_files_per_trigger)
-    run_to_end(stream, merger, f"{root}/checkpoint", "stream_snapshot_dedupe")
-    return merger.tables().raw("crm_contract_hist").select(*schemas.CONTRACT_HIST.fieldNames())
+    root, names = store_root(spark, location, "stream-snapshot-dedupe"), ["crm_contract_hist"]
+    arrivals = Arrivals(spark, f"{root}/arrivals", names)
+    stream = arrival_stream(spark, location, names, max_files_per_trigger)
+    run_to_end(stream, arrivals.add_new, f"{root}/checkpoint", "stream_snapshot_dedupe")
+    return arrivals.rows("crm_contract_hist").select(*schemas.CONTRACT_HIST.fieldNames())
 
 
 def stream_pending_orders(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,16 +42,15 @@ def stream_pending_orders(spark: SparkSession, location: str, max_files_per_trig
     deal, account and user snapshots stream in."""
     shared_dir(spark)
     root = store_root(spark, location, "stream-pending-orders")
-    report = f"{root}/pending"
+    arrivals, report = Arrivals(spark, f"{root}/arrivals", PENDING_SOURCES), f"{root}/pending"
 
-    def rebuild(tables: Tables, touched: dict[str, list[dt.date]]) -> None:
-        days = sorted(set().union(*touched.values()))
-        rows = DailyPlan(restricted(tables, days, days)).pending.where(F.col("snapshot_date").isin(days))
-        replace_partitions(rows.checkpoint(), report, "snapshot_date", days)
+    def rebuild(batch: DataFrame, batch_id: int) -> None:
+        if days := arrivals.add(batch, batch_id):
+            rows = DailyPlan(restricted(arrivals.tables(location), days, days)).pending
+            replace_partitions(rows.checkpoint(), report, "snapshot_date", days)
 
-    merger = SnapshotMerger(spark, location, f"{root}/history", PENDING_SOURCES, rebuild)
     stream = arrival_stream(spark, location, PENDING_SOURCES, max_files_per_trigger)
-    run_to_end(stream, merger, f"{root}/checkpoint", "stream_pending_orders")
+    run_to_end(stream, rebuild, f"{root}/checkpoint", "stream_pending_orders")
     return _stored_rows(spark, report)
 
 
@@ -67,20 +64,35 @@ def stream_daily_current_contract(
     late partner rows are therefore never lost, and earlier results for the
     rebuilt days are replaced."""
     shared_dir(spark)
-    root = store_root(spark, location, "stream-daily-report")
-    report = f"{root}/report"
+    root, names = store_root(spark, location, "stream-daily-report"), list(schemas.HISTORY_TABLES)
+    arrivals, report = Arrivals(spark, f"{root}/arrivals", names), f"{root}/report"
 
-    def rebuild(tables: Tables, touched: dict[str, list[dt.date]]) -> None:
-        days = days_to_rebuild(tables, sorted(set().union(*touched.values())))
-        refresh_daily_days(tables, days, report)
+    def rebuild(batch: DataFrame, batch_id: int) -> None:
+        if days := arrivals.add(batch, batch_id):
+            tables = arrivals.tables(location)
+            refresh_daily_days(tables, days_to_rebuild(tables, days), report)
 
-    names = list(schemas.HISTORY_TABLES)
-    merger = SnapshotMerger(spark, location, f"{root}/history", names, rebuild)
     stream = arrival_stream(spark, location, names, max_files_per_trigger)
-    run_to_end(stream, merger, f"{root}/checkpoint", "stream_daily_current_contract")
+    run_to_end(stream, rebuild, f"{root}/checkpoint", "stream_daily_current_contract")
     return _stored_rows(spark, report)
 
 
+def stream_contract_loss_alerts(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert for each partner contract lost for a churn reason, as contract
+    snapshots stream in. Of each batch only first activations and losses are stored;
+    a late day can still bring an alert forward."""
+    shared_dir(spark)
+    root, names = store_root(spark, location, "stream-loss-alerts"), ["crm_contract_hist"]
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(contract_sightings(batch.select("crm_contract_hist.*")), f"{root}/sightings", batch_id)
+
+    stream = arrival_stream(spark, location, names, max_files_per_trigger)
+    run_to_end(stream, keep, f"{root}/checkpoint", "stream_contract_loss_alerts")
+    tables = Tables(spark, location)
+    return contract_loss_alerts(read_batches(spark, f"{root}/sightings", SIGHTINGS), tables.account, tables.user)
+
+
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     """The stored report rows, or no rows when nothing was stored yet."""
     if not path_exists(spark, path):

@@ -1,10 +1,13 @@
 """Writing reports and snapshot tables.
 
-Stored tables are Parquet folders of one of two kinds:
+Stored tables are Parquet folders of one of three kinds:
 
 * *Versioned tables* hold a whole result. Each write adds a version folder, and
   readers take the newest one whose job has finished. Finishing is one step, so
   readers see the old table or the new one, and a stop loses nothing.
+* *Batch logs* hold what a stream brought, each micro-batch as a versioned table of
+  its own. Readers take every batch's newest finished version, so a replayed batch
+  counts once.
 * *Partitioned tables* hold rows that can be derived again from their source.
   Refreshes replace whole partitions with Spark's dynamic partition overwrite. A
   stop in the middle can leave a partition out until the refresh is run again. A
@@ -21,6 +24,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contractlens.session import shared_dir
 
@@ -45,10 +49,10 @@ def _versions(spark: SparkSession, path: str, file: str = "") -> list[int]:
     return sorted(int(str(f.getPath()).rpartition("version=")[2].split("/")[0]) for f in found)
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, *partition_by: str) -> None:
     """Writes a whole result as the newest version of the table at `path`."""
     number = max(_versions(df.sparkSession, path), default=0) + 1
-    df.write.parquet(f"{path}/version={number:08d}")
+    df.write.partitionBy(*partition_by).parquet(f"{path}/version={number:08d}")
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
@@ -66,6 +70,25 @@ def stored_table(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Stores a micro-batch in the log at `path`, in place of an earlier attempt."""
+    write_table(df, f"{path}/batch={batch_id}", *partition_by)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType, first: int = 0, last: int | None = None) -> DataFrame:
+    """The rows of the micro-batches from `first` to `last`, no rows if none is stored."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    newest: dict[int, str] = {}
+    for folder in sorted(str(f.getPath().getParent()) for f in found):
+        newest[int(folder.rpartition("batch=")[2].split("/")[0])] = folder
+    folders = [folder for n, folder in newest.items() if n >= first and (last is None or n <= last)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
+
+
 def overwrite_days(df: DataFrame, path: str) -> None:
     """Replaces the days of `snapshot_date` that `df` holds; others stay."""
     (

@@ -1,23 +1,15 @@
-"""Keeping day-partitioned snapshot tables and the daily report current as
-snapshot files arrive.
-
-The history tables are read as streams and unioned into one stream of
-(table_name, snapshot_date, payload) rows, the payload being the row as JSON,
-so a single query with a single checkpoint tracks every source. Each
-micro-batch is handled in `foreachBatch` by `SnapshotMerger`:
-
-1. its rows are merged into tables partitioned by snapshot day: the new
-   content of a touched day is the distinct rows of the stored day plus the
-   batch, written with dynamic partition overwrite;
-2. the report days the batch can change are rebuilt from those tables and
-   their partitions replaced.
-
-Both steps are idempotent, so a batch replayed after a failure leaves the
-same tables - which, with the stream checkpoint, gives exactly-once results.
-Nothing is dropped for lateness: a late day, or a partner row that arrives
-after its same-day counterpart, simply triggers a rebuild of that day. The
-state is the stored tables themselves; there is no watermark and no state
-store that grows with the keys.
+"""History tables as streams of snapshot files, and the rows that have arrived.
+
+The tables are read as one stream, so a single query with a single checkpoint tracks
+every source. Each row says which table it is from and holds that table's columns in
+a struct of the table's name.
+
+`Arrivals` keeps what arrived: a folder per micro-batch, partitioned by table and
+snapshot day. A batch never rewrites what earlier ones stored, repeated rows stay
+repeated, and a batch replayed after a stop takes the place of its first attempt. So
+every row is stored exactly once for each time it arrived, and results built from the
+stored days can be built again. Nothing is dropped for lateness, and there is no
+state store that grows with the keys.
 """
 
 from __future__ import annotations
@@ -28,9 +20,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructType
 
 from contractlens.sources import schemas
-from contractlens.sources.sinks import path_exists, replace_partitions
+from contractlens.sources.sinks import read_batches, write_batch
 from contractlens.sources.tables import Tables, table_path, with_snapshot_days
 
 
@@ -54,89 +47,62 @@ def read_table_stream(spark: SparkSession, location: str, name: str, max_files_p
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location.rstrip("/"))
 
 
-# Wall-clock timestamps travel through JSON with full microsecond precision.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
 def arrival_stream(
     spark: SparkSession, location: str, names: Iterable[str], max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The history tables `names` as one stream of (table_name, payload)."""
-    streams = [
-        read_table_stream(spark, location, n, max_files_per_trigger).select(
-            F.lit(n).alias("table_name"), F.to_json(F.struct("*"), JSON_OPTIONS).alias("payload")
-        )
-        for n in names
-    ]
-    return reduce(DataFrame.unionByName, streams)
-
-
-def decode(batch: DataFrame, name: str) -> DataFrame:
-    """The rows of one table in a micro-batch, typed, with both clock days."""
-    schema = schemas.HISTORY_TABLES[name]
-    rows = batch.where(F.col("table_name") == name).select(
-        F.from_json("payload", schema, JSON_OPTIONS).alias("r")
-    ).select("r.*")
-    return with_snapshot_days(rows)
-
-
-def days_of(df: DataFrame, column: str = "snapshot_date") -> list[dt.date]:
-    """The distinct days of a micro-batch (a short list: batches span days)."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
-
-
-class SnapshotMerger:
-    """Merges micro-batches into day-partitioned history tables under
-    `store`, then calls `on_days(tables, touched)` with a `Tables` over the
-    merged history and the days touched per table."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        store: str,
-        names: Iterable[str],
-        on_days: Callable[[Tables, dict[str, list[dt.date]]], None] | None = None,
-    ):
+    """The history tables `names` as one stream: `table_name`, `snapshot_date` and a
+    struct for each table, of which the row's own is filled."""
+    names = list(names)
+
+    def rows(name: str) -> DataFrame:
+        own = F.struct(*schemas.HISTORY_TABLES[name].fieldNames())
+        structs = [(own if n == name else F.lit(None).cast(schemas.HISTORY_TABLES[n])).alias(n) for n in names]
+        table = read_table_stream(spark, location, name, max_files_per_trigger)
+        return table.select(F.lit(name).alias("table_name"), F.to_date("snapshot_ts").alias("snapshot_date"), *structs)
+
+    return reduce(DataFrame.unionByName, map(rows, names))
+
+
+def days_of(df: DataFrame) -> list[dt.date]:
+    """The distinct snapshot days of a micro-batch (a short list: batches span days)."""
+    return sorted(r[0] for r in df.select("snapshot_date").distinct().collect() if r[0] is not None)
+
+
+class Arrivals:
+    """The stored rows of an `arrival_stream` over the tables `names`."""
+
+    def __init__(self, spark: SparkSession, path: str, names: Iterable[str]):
         self.spark = spark
-        self.location = location
-        self.store = store
+        self.path = path
         self.names = list(names)
-        self.on_days = on_days
-        for name in schemas.HISTORY_TABLES:
-            self._ensure_table(name)
-
-    def history_path(self, name: str) -> str:
-        return table_path(self.store, name)
-
-    def _ensure_table(self, name: str) -> None:
-        """An empty table, so jobs can read every history before its first rows."""
-        path = self.history_path(name)
-        if not path_exists(self.spark, path):
-            empty = self.spark.createDataFrame([], schemas.HISTORY_TABLES[name]).withColumn(
-                "snapshot_date", F.to_date("snapshot_ts")
-            )
-            empty.write.partitionBy("snapshot_date").parquet(path)
-
-    def tables(self) -> Tables:
-        return Tables(self.spark, self.location, history_location=self.store)
-
-    def merge(self, rows: DataFrame, name: str) -> list[dt.date]:
-        """Adds the distinct rows of a batch to the stored days they touch."""
-        touched = days_of(rows)
-        if not touched:
-            return touched
-        stored = self.tables().history(name).where(F.col("snapshot_date").isin(touched))
-        cols = [*schemas.HISTORY_TABLES[name].fieldNames(), "snapshot_date"]
-        merged = stored.select(*cols).unionByName(rows.select(*cols)).dropDuplicates().checkpoint()
-        replace_partitions(merged, self.history_path(name), "snapshot_date", touched)
-        return touched
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
-        touched = {name: self.merge(decode(batch, name), name) for name in self.names}
-        if self.on_days is not None and any(touched.values()):
-            self.on_days(self.tables(), touched)
+        self.schema = StructType()
+        for name in self.names:
+            self.schema.add(name, schemas.HISTORY_TABLES[name])
+        self.schema.add("table_name", StringType()).add("snapshot_date", DateType())
+
+    def add(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
+        """Stores a micro-batch and returns the snapshot days it touches."""
+        write_batch(batch.hint("rebalance", "table_name", "snapshot_date"), self.path, batch_id, "table_name", "snapshot_date")
+        return days_of(read_batches(self.spark, self.path, self.schema, first=batch_id, last=batch_id))
+
+    def add_new(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
+        """Like `add`, but stores each distinct row once, and only if no earlier batch
+        brought it."""
+        columns = self.schema.fieldNames()
+        earlier = read_batches(self.spark, self.path, self.schema, last=batch_id - 1)
+        earlier = earlier.where(F.col("snapshot_date").isin(days_of(batch)) | F.col("snapshot_date").isNull())
+        return self.add(batch.select(*columns).subtract(earlier.select(*columns)), batch_id)
+
+    def rows(self, name: str) -> DataFrame:
+        """A history table as far as it has arrived, with both clock days."""
+        stored = read_batches(self.spark, self.path, self.schema)
+        return with_snapshot_days(stored.where(F.col("table_name") == name).select(f"{name}.*", "snapshot_date"))
+
+    def tables(self, location: str) -> Tables:
+        """The current tables of `location` with the histories as far as they arrived."""
+        tables = Tables(self.spark, location)
+        tables.__dict__.update({name.removeprefix("crm_"): self.rows(name) for name in self.names})
+        return tables
 
 
 def run_to_end(

@@ -5,14 +5,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+import pytest
+
 from contractlens.plans import daily, streams
+from contractlens.plans.partners_sql import CONTRACT_LOSS_ALERTS_SQL
 from contractlens.sources import schemas
-from oracle import rows_of_spark
+from contractlens.sources.sinks import read_batches, write_batch
+from oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 LATE_DAY = dt.date(2022, 2, 13)
 DAYS = [dt.date(2022, 2, 10) + dt.timedelta(days=i) for i in range(8)]
@@ -45,9 +50,10 @@ def test_daily_stream_with_late_day_equals_batch(spark, sf001, tmp_path):
     assert {r[0] for r in got.select("snapshot_date").distinct().collect()} >= {LATE_DAY}
 
 
-def test_pending_stream_equals_batch(spark, sf001, tmp_path):
+@pytest.mark.parametrize("source", ["sf001", "odd"])
+def test_pending_stream_equals_batch(spark, request, source, tmp_path):
     where = str(tmp_path / "arrivals")
-    build_arrivals(sf001, where)
+    build_arrivals(request.getfixturevalue(source), where)
     got = streams.stream_pending_orders(spark, where, max_files_per_trigger=5)
     assert rows_of_spark(got) == rows_of_spark(daily.pending_orders_daily(spark, where))
 
@@ -60,3 +66,36 @@ def test_dedupe_stream_keeps_each_row_once_and_resumes(spark, odd, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(raw.distinct())
     again = streams.stream_snapshot_dedupe(spark, where, max_files_per_trigger=3)
     assert rows_of_spark(again) == rows_of_spark(raw.distinct())
+
+
+def test_streams_keep_rows_that_repeat(spark, odd):
+    """Also where each history table is a single file."""
+    assert rows_of_spark(streams.stream_pending_orders(spark, odd)) == rows_of_spark(daily.pending_orders_daily(spark, odd))
+    assert rows_of_spark(streams.stream_daily_current_contract(spark, odd)) == rows_of_spark(daily.plan(spark, odd).report)
+
+
+def test_a_replayed_batch_takes_the_place_of_its_first_attempt(spark, tmp_path):
+    log, rows = str(tmp_path / "log"), spark.range(4)
+    assert read_batches(spark, log, rows.schema).count() == 0
+    write_batch(rows, log, 0)
+    write_batch(rows.limit(1), log, 1)
+    (tmp_path / "log" / "batch=1" / "version=00000001" / "_SUCCESS").unlink()  # as if stopped while writing
+    assert read_batches(spark, log, rows.schema).count() == 4
+    for _ in range(2):  # replayed, and replayed again after a stop that came before the stream's own commit
+        write_batch(rows, log, 1)
+        assert read_batches(spark, log, rows.schema).count() == 8
+
+
+@pytest.mark.parametrize("source", ["sf001", "odd"])
+def test_loss_alerts_in_any_order_of_arrival(spark, request, source, tmp_path):
+    location = request.getfixturevalue(source)
+    assert_same_rows(streams.stream_contract_loss_alerts(spark, location), location, CONTRACT_LOSS_ALERTS_SQL)
+    where = str(tmp_path / "arrivals")
+    build_arrivals(location, where)
+    got = rows_of_spark(streams.stream_contract_loss_alerts(spark, where, max_files_per_trigger=3))
+    shutil.copytree(where, tmp_path / "whole")
+    for table in schemas.HISTORY_TABLES:
+        merged = pq.read_table(f"{where}/{table}.parquet")
+        shutil.rmtree(tmp_path / "whole" / f"{table}.parquet")
+        pq.write_table(merged, tmp_path / "whole" / f"{table}.parquet")
+    assert got == rows_of_sql(str(tmp_path / "whole"), CONTRACT_LOSS_ALERTS_SQL)[1]
