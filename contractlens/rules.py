@@ -26,6 +26,7 @@ class Rules:
     # Sub-statuses with a special meaning.
     converted_sub_status: str = "Converted to Evergreen"
     migration_sub_status: str = "Migration"
+    renewed_sub_status: str = "Renewed"
     # Substring patterns: deal name of an evergreen migration, usage purchase
     # orders (matched on the lower-cased text), child partner subtypes.
     evergreen_migration_pattern: str = "%Evergreen Migration%"
