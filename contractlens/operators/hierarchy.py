@@ -33,7 +33,8 @@ def ultimate_parent_account(
     root (no parent), resolved, missing_parent (the chain leaves the table;
     the root is the last account that exists) or cycle (root and depth NULL).
 
-    `cut_lineage` materialises the state between rounds - by default a
+    Each round rewrites only the accounts whose chains are still open.
+    `cut_lineage` materialises them - by default a
     reliable checkpoint in the session's checkpoint folder - so a lost
     executor recomputes one round, not all of them."""
     links = accounts.select(F.col("id").alias("account_id"), blank_to_null("parentid").alias("parent"))
@@ -48,13 +49,13 @@ def ultimate_parent_account(
         F.when(F.col("_known").isNotNull(), F.col("parent")).otherwise(F.col("account_id")).alias("hop"),
         F.when(F.col("_known").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
     )
-    state = cut_lineage(start)
+    state, finished = cut_lineage(start), None
     for _ in range(max_rounds):
-        active = state.where(F.col("status") == ACTIVE)
+        active, done = state.where(F.col("status") == ACTIVE), state.where(F.col("status") != ACTIVE)
+        finished = done if finished is None else finished.unionByName(done)
         if active.isEmpty():
             break
-        done = state.where(F.col("status") != ACTIVE)
-        target = state.select(
+        target = finished.unionByName(active).select(
             F.col("account_id").alias("_t"), F.col("status").alias("_t_status"),
             F.col("hop").alias("_t_hop"), F.col("dist").alias("_t_dist"),
         )
@@ -67,14 +68,13 @@ def ultimate_parent_account(
             .when(F.col("_t_status").isin(ROOT, RESOLVED), F.lit(RESOLVED))
             .otherwise(F.col("_t_status"))
         )
-        moved = stepped.select(
-            "account_id", next_status.alias("status"), F.col("_t_hop").alias("hop"), "dist"
+        state = cut_lineage(
+            stepped.select("account_id", next_status.alias("status"), F.col("_t_hop").alias("hop"), "dist")
         )
-        state = cut_lineage(done.unionByName(moved))
     else:
         raise RuntimeError("parent chains did not resolve within the round limit")
     cycle = F.col("status") == CYCLE
-    return state.select(
+    return finished.select(
         "account_id",
         F.when(~cycle, F.col("hop")).alias("root_id"),
         F.when(~cycle, F.col("dist")).alias("depth"),

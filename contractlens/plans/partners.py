@@ -13,6 +13,7 @@ from contractlens.operators import partners as pt
 from contractlens.plans import daily, lifecycle
 from contractlens.plans.sinks import days_to_rebuild, restricted
 from contractlens.rules import DEFAULT_RULES
+from contractlens.session import shared_dir
 from contractlens.sources.tables import Tables
 
 
@@ -67,7 +68,9 @@ def report_mismatch_reasons(spark: SparkSession, location: str) -> DataFrame:
 def mismatch_reasons(tables: Tables, day: dt.date) -> DataFrame:
     cut = restricted(tables, days_to_rebuild(tables, [day]), [day])
     life, current = lifecycle.LifecyclePlan(tables), daily.DailyPlan(cut)
-    accounts = pt.active_in_one_report(life.report, current.report, day)
+    # The steps below ask for these few accounts again and again, the reports behind them only once.
+    shared_dir(tables.spark)
+    accounts = pt.active_in_one_report(life.report, current.report, day).checkpoint()
     active, today = F.col("status") == DEFAULT_RULES.active_status, F.col("snapshot_date") == F.lit(day)
 
     def live(contracts: DataFrame) -> DataFrame:

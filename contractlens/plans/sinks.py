@@ -22,7 +22,7 @@ from contractlens.plans.daily import DailyPlan
 from contractlens.plans.lifecycle import LifecyclePlan
 from contractlens.session import shared_dir
 from contractlens.sources import schemas
-from contractlens.sources.sinks import has_table, publish_view, read_partitions, read_table, replace_partitions, store_root, write_table
+from contractlens.sources.sinks import has_table, publish_view, read_partitions, read_table, read_view, replace_partitions, store_root, write_table
 from contractlens.sources.tables import Tables, table_path
 
 def ingest_history(history: DataFrame) -> DataFrame:
@@ -150,6 +150,7 @@ def lifecycle_account_refresh(
 
 def lifecycle_report_view(spark: SparkSession, location: str, name: str = "contract_lifecycle_report") -> DataFrame:
     """Registers the lifecycle report as the replaceable view `name` and
-    returns a read of it. The view stores no rows."""
+    returns a read of it. The view stores no rows; `read_view` reads it on the
+    tables as they are then."""
     publish_view(LifecyclePlan(Tables(spark, location)).report, name)
-    return spark.table(name)
+    return read_view(spark, name)

@@ -136,3 +136,10 @@ def read_partitions(spark: SparkSession, path: str, column: str, values: Iterabl
 def publish_view(df: DataFrame, name: str) -> None:
     """Exposes a DataFrame under a replaceable temporary view name."""
     df.createOrReplaceTempView(name)
+
+
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """A view on its input tables as they are now. Spark remembers which files a view
+    reads, so they are listed anew first."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -4,11 +4,13 @@ give the same tables when rerun."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from contractlens.plans import daily, lifecycle, quality, sinks
-from contractlens.sources.sinks import has_table, read_table, write_table
+from contractlens.sources.sinks import has_table, read_table, read_view, write_table
 from contractlens.sources.tables import Tables
 from oracle import rows_of_spark
 
@@ -79,3 +81,26 @@ def test_reports_are_stored_and_rewritten(spark, odd, tmp_path):
     assert spark.read.parquet(store).where(F.col("snapshot_date") == other_day).count() == 2
     quarantine = quality.malformed_date_quarantine(spark, odd, store=str(tmp_path / "dates"))
     assert rows_of_spark(read_table(spark, str(tmp_path / "dates"))) == rows_of_spark(quarantine)
+
+
+def test_the_report_view_shows_contracts_added_later(spark, odd, tmp_path):
+    for table in Path(odd).glob("crm_*.parquet"):
+        shutil.copy(table, tmp_path)
+    contracts = tmp_path / "crm_contract.parquet"
+    held = spark.read.parquet(f"{odd}/crm_contract.parquet")
+    contracts.unlink()
+    held.coalesce(1).write.parquet(str(contracts))
+    view = sinks.lifecycle_report_view(spark, str(tmp_path), "lifecycle_now")
+    before = rows_of_spark(view)
+    known = view.where("contract_id is not null").first().contract_id
+    added = held.where(F.col("id") == known).withColumn("id", F.lit("made-up-contract"))
+    added.write.mode("append").parquet(str(contracts))
+    now = read_view(spark, "lifecycle_now")
+    assert now.where("contract_id = 'made-up-contract'").count() > 0
+    assert sum(rows_of_spark(now).values()) > sum(before.values())
+
+
+def test_sorted_report_is_in_reading_order(spark, odd):
+    keys = [(r.snapshot_date, r.created_at) for r in daily.sorted_daily_report(spark, odd).collect()]
+    rank = [(d is None, d or dt.date.min, c is None, c or "") for d, c in keys]
+    assert rank and rank == sorted(rank, reverse=True)
