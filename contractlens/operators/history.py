@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from contractlens.operators.relational import top_with_ties
 
 
-def day_state(history: DataFrame, key: str = "id") -> DataFrame:
-    """The state of each record per snapshot day: its row with the latest
-    snapshot clock that day, identical copies counted once."""
-    latest = top_with_ties(history, [key, "snapshot_date"], [F.col("snapshot_ts").desc()])
-    return latest.distinct()
+def day_state(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The tracked values of each record per snapshot day, from its row with the
+    latest snapshot clock that day, identical copies counted once. Only these columns
+    are shuffled."""
+    narrow = history.select(key, "snapshot_date", "snapshot_ts", *tracked)
+    latest = top_with_ties(narrow, [key, "snapshot_date"], [F.col("snapshot_ts").desc()])
+    return latest.drop("snapshot_ts").distinct()
 
 
 def _differs(cols: Sequence[str], w: Window) -> Column:
@@ -36,7 +38,7 @@ def validity_intervals(history: DataFrame, key: str, tracked: Sequence[str], key
 
     Missing days do not split a run. A running count of change days numbers
     the runs, so every run is found in one ordered pass per record."""
-    state = day_state(history, key).select(key, "snapshot_date", *tracked)
+    state = day_state(history, key, tracked)
     w = Window.partitionBy(key).orderBy("snapshot_date")
     first_day = F.lag("snapshot_date").over(w).isNull()
     flagged = state.withColumn("_new", F.when(first_day | _differs(tracked, w), 1).otherwise(0))
@@ -53,7 +55,7 @@ def validity_intervals(history: DataFrame, key: str, tracked: Sequence[str], key
 def value_changes(history: DataFrame, key: str, column: str) -> DataFrame:
     """Days whose value of `column` differs from the previous present day's
     (NULL equals NULL); the first present day is not a change."""
-    state = day_state(history, key).select(key, "snapshot_date", column)
+    state = day_state(history, key, [column])
     w = Window.partitionBy(key).orderBy("snapshot_date")
     prev = F.lag(column).over(w)
     has_prev = F.lag("snapshot_date").over(w).isNotNull()
@@ -155,13 +157,11 @@ def snapshot_day_gaps(history: DataFrame, table_name: str) -> DataFrame:
 
 def snapshot_key_audit(history: DataFrame, raw_columns: Sequence[str], table_name: str) -> DataFrame:
     """(id, snapshot day) keys held by more than one row, and whether the
-    copies differ. Rows are first counted per distinct full row, so the
-    second aggregation sees one row per variant."""
-    per_variant = history.select(*raw_columns, "snapshot_date").groupBy(*raw_columns, "snapshot_date").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return per_variant.groupBy("id", "snapshot_date").agg(
-        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+    copies differ. Copies are told apart by a hash of the whole row, so that no
+    other column is shuffled; it hashes NULLs by their place."""
+    row = F.xxhash64(*raw_columns, *[F.col(c).isNull() for c in raw_columns])
+    return history.select("id", "snapshot_date", row.alias("_row")).groupBy("id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("_row").alias("n_distinct")
     ).where(F.col("n_rows") > 1).select(
         F.lit(table_name).alias("table_name"), "id", "snapshot_date", "n_rows", "n_distinct",
         (F.col("n_distinct") > 1).alias("has_conflict"),
