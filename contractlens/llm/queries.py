@@ -11,7 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractlens.llm import decontamination, language, line_dedup, packing, simhash, token_counts, toxicity, url_filters, vptree, warc
+from contractlens.llm import (
+    decontamination, language, language_model, lexical_search, line_dedup, packing, simhash, token_counts, toxicity, url_filters, vptree, warc,
+)
 from contractlens.llm.storage import ship_package
 from contractlens.session import shared_dir
 
@@ -90,3 +92,15 @@ def token_counts_by_document(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     return simhash.near_duplicate_groups(_read(spark, location, "documents"))
+
+
+def best_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The 50 documents that best fit the words of each benchmark item."""
+    return lexical_search.rank_documents(_read(spark, location, "documents"), _read(spark, location, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's log10 probability, learned from documents outside fold 0 of 10."""
+    fold = language.fold("doc_id", 10)
+    found = language_model.score_texts(_read(spark, location, "documents"), fold != 0)
+    return found.select("doc_id", (fold == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
