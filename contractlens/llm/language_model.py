@@ -43,6 +43,16 @@ STEPS_PER_OCTAVE, LEVEL_BITS = 8, 10
 NEVER = (1 << LEVEL_BITS) - 1
 
 
+def to_planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all lowest bytes first, then the next, and so on. The high
+    bytes are mostly zero, which shuffles then compress to nothing."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0]
+
+
 def gram_hashes(texts: list[bytes | None], order: int) -> tuple[np.ndarray, np.ndarray]:
     """For UTF-8 texts, the number of tokens of each, and a row for each order with the
     hash of the n-gram that ends at each token. Words before a text's first count as
@@ -88,17 +98,18 @@ def count_tokens_in_corpus(docs: DataFrame, learned: Column, *, id_col: str, tex
         seen = np.tile(np.repeat(table["learned"].to_numpy(), sizes), order)
         times = np.bincount(at.ravel(), weights=seen, minlength=len(distinct)).astype(np.int64)
         cuts = np.searchsorted(distinct, edges)
-        parts = [[a.tobytes() for a in np.split(column, cuts)] for column in (distinct, times)]
+        gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(distinct, cuts)]
+        parts = [[to_planes(a) for a in column] for column in (gaps, np.split(times, cuts))]
         return pa.table([pa.array([table["block"][0].as_py()] * blocks, pa.int64()), pa.array(range(blocks), pa.int64()), *map(pa.array, parts)],
                         ["block", "range", "grams", "times"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        grams, times = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("times", np.int64)))
-        distinct, at = np.unique(grams, return_inverse=True)
+        grams = [from_planes(gaps).cumsum() for gaps in table["grams"].to_pylist()]
+        times = np.concatenate([from_planes(part) for part in table["times"].to_pylist()])
+        distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(at, weights=times, minlength=len(distinct)).astype(np.int64)
-        single = totals[(distinct & np.uint64(3)) == 0]
-        ends = np.cumsum([len(g) // 8 for g in table["grams"].to_pylist()])[:-1]
-        answers = [a.tobytes() for a in np.split(totals[at], ends)]
+        single = totals[(distinct & 3) == 0]
+        answers = [to_planes(part) for part in np.split(totals[at], np.cumsum([len(g) for g in grams])[:-1])]
         n = table.num_rows
         return pa.table([table["block"], table["range"], pa.array(answers), pa.array([int(single.sum())] * n), pa.array([int((single > 0).sum())] * n)],
                         ["block", "range", "totals", "tokens", "words"])
@@ -107,7 +118,7 @@ def count_tokens_in_corpus(docs: DataFrame, learned: Column, *, id_col: str, tex
         answers = answers.sort_by("range")
         sizes, grams = gram_hashes(table["text"].to_pylist(), order)
         _, at = np.unique(grams, return_inverse=True)
-        totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.int64)[at].reshape(grams.shape)
+        totals = np.concatenate([from_planes(part) for part in answers["totals"].to_pylist()])[at].reshape(grams.shape)
         ends = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
         lists = [pa.ListArray.from_arrays(ends, pa.array(column)) for column in (*totals, *(_own_counts(g, sizes) for g in grams))]
         whole = [pa.array(np.full(table.num_rows, answers[c].to_numpy().sum())) for c in ("tokens", "words")]
@@ -180,13 +191,14 @@ def learn_weights(counted: DataFrame, order: int, rounds: int = 100) -> np.ndarr
 
 
 def score_texts(
-    docs: DataFrame, learned: Column, *, id_col: str = "doc_id", text_col: str = "text", order: int = 2, block_bytes: int = 16_000_000
+    docs: DataFrame, learned: Column, *, id_col: str = "doc_id", text_col: str = "text", order: int = 2, block_bytes: int = 12_000_000
 ) -> DataFrame:
     """One row per document: its id, `learned`, `n_tokens` with the end, `n_known` of
     them seen in learned documents, `train_tokens` in all of those, `base_score`, the
     log10 probability by word counts with 0.1 added, and `score`, by the model. `learned`
     tells which documents are learned from; `order` is 4 at most."""
-    counted = stored(count_tokens_in_corpus(docs, learned, id_col=id_col, text_col=text_col, order=order, block_bytes=block_bytes))
+    counted = count_tokens_in_corpus(docs, learned, id_col=id_col, text_col=text_col, order=order, block_bytes=block_bytes)
+    counted = stored(counted, compression="zstd")
     weights = docs.sparkSession.sparkContext.broadcast(learn_weights(counted, order))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from contractlens.session import shared_dir
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, **options: str) -> DataFrame:
     """Writes `df` to a fresh table in the shared folder and returns it as read
     from there. A lost executor then costs a re-read, not a re-run, and every
-    reader sees the same rows."""
+    reader sees the same rows. `options` are the Parquet writer's."""
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
