@@ -11,14 +11,15 @@ more.
 Rests are packed in groups that fill `group_windows` windows, so a task holds one
 group at a time and at most one window a group is lost to padding.
 
-Defined cases: a null text is an empty document of its end token; equal rests keep
-the order in which they arrive; repeated rows are packed each on their own."""
+Defined cases: a null text is an empty document of its end token; equal rests are
+packed in the order of their ids; repeated rows are packed each on their own."""
 
 from __future__ import annotations
 
 import heapq
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ from pyspark.taskcontext import TaskContext
 
 from contractlens.llm.storage import stored
 
+LATIN_END = "\u0130"  # The first letter that becomes two characters in lower case.
+
 
 class TokenIds(dict):
     """The ids of a stretch without blanks or line breaks, as little-endian 32-bit
@@ -35,14 +38,30 @@ class TokenIds(dict):
 
     def __init__(self, tokenizer: object, most: int = 1_000_000) -> None:
         self.tokenizer, self.most = tokenizer, most
+        self.letters = self._latin_letters()
+
+    def _latin_letters(self) -> dict[int, str]:
+        """What the tokenizer's model gets for each Latin letter, if letters that stand
+        together reach it as one piece, each unchanged by its neighbours. Most of the
+        time goes into finding that out again for each word."""
+
+        def pieces(text: str) -> list[str]:
+            normalizer = self.tokenizer.normalizer
+            return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+        if not self.tokenizer.pre_tokenizer:
+            return {}
+        found = {ord(c): "".join(pieces(c)) for c in map(chr, range(ord(LATIN_END))) if c.isalpha()}
+        return found if pieces("".join(map(chr, found))) == ["".join(found.values())] else {}
 
     def __missing__(self, word: str) -> bytes:
         body = word.rstrip(".,")
         if body != word and body[-1:].isalpha() and body[-1:].isascii():
             ids = self[body] + self[word[len(body) :]]  # a run of marks is split off in any case
+        elif self.letters and word.isalpha() and max(word) < LATIN_END:
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(word.translate(self.letters))]).tobytes()
         else:
-            found = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
-            ids = b"".join(i.to_bytes(4, "little") for i in found)
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids if word else []).tobytes()
         if len(self) >= self.most:
             self.clear()
         self[word] = ids
@@ -84,13 +103,31 @@ def differencing(sizes: list[int], windows: int) -> list[list[int]]:
     return [held for _, held in heap[0][2]] if heap else []
 
 
+def bundles(sizes: list[int], least: int) -> list[list[int]]:
+    """The positions of `sizes`, those under `least` tied together until they reach it.
+    This bounds what a group of tiny rests takes to pack."""
+    found: list[list[int]] = []
+    tied, held = [], 0
+    for i, size in enumerate(sizes):
+        if size >= least:
+            found.append([i])
+            continue
+        tied.append(i)
+        held += size
+        if held >= least:
+            found.append(tied)
+            tied, held = [], 0
+    return found + [tied] if tied else found
+
+
 def pack(sizes: list[int], capacity: int) -> list[list[int]]:
     """Windows of at most `capacity`, as few as differencing can fill."""
-    windows = -(-sum(sizes) // capacity)
+    tied = bundles(sizes, capacity // 64)
+    totals, windows = [sum(sizes[i] for i in held) for held in tied], -(-sum(sizes) // capacity)
     while True:
-        dealt = differencing(sizes, windows)
-        if all(sum(sizes[i] for i in held) <= capacity for held in dealt):
-            return [held for held in dealt if held]
+        dealt = differencing(totals, windows)
+        if all(sum(totals[i] for i in held) <= capacity for held in dealt):
+            return [[i for j in held for i in tied[j]] for held in dealt if held]
         windows += 1
 
 
@@ -147,7 +184,9 @@ def pack_documents(
     pieces = stored(docs.select(id_col, text_col).mapInArrow(cut, f"`{id_col}` {kind}, {longs}"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     full, rests = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
-    packed = rests.repartition(parts, id_col, "ids_crc32").mapInArrow(deal, f"`{id_col}` {kind}, {longs}, sequence_id long, offset long")
+    # Sorted, so that a task that is run again deals the same sequences.
+    dealt = rests.repartition(parts, id_col, "ids_crc32").sortWithinPartitions(id_col, *names)
+    packed = dealt.mapInArrow(deal, f"`{id_col}` {kind}, {longs}, sequence_id long, offset long")
     alone = full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
     return packed.unionByName(alone)
 
