@@ -6,28 +6,26 @@ half can be skipped once it must lie farther away than the k-th neighbour found
 so far. `factor` scales that bound: 1 skips only what can't matter, so the search
 is exact; larger values skip more and may miss neighbours.
 
-Shards have about `shard_rows` vectors however many there are. Queries come in
-blocks of `block_queries`, each searched for in all shards; only k neighbours a
-query and shard are shuffled.
+Shards have about `shard_rows` vectors however many there are, and each gets a copy
+of every query. They are dealt out in turn, so tasks hold equally many. A task plants
+one shard's tree at a time and searches it for the queries that follow, batch by
+batch. Only k neighbours a query and shard go on to the final ranking.
 
 Defined cases: vectors that are null, empty or zero, or hold null or non-finite
 components, take no part; vectors are compared only with those of their length;
-ties go to the smaller id; rows that repeat a query's id are not its neighbours, and of queries that share
-an id the least vector is searched for."""
+ties go to the smaller id; rows that repeat a query's id are not its neighbours, and
+of queries that share an id the least vector is searched for."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contractlens.llm.storage import stored
-
 
 @dataclass
 class VantageTree:
@@ -121,7 +119,6 @@ def nearest(
     k: int = 10,
     factor: float = 1.0,
     shard_rows: int = 8_192,
-    block_queries: int = 4_096,
 ) -> DataFrame:
     """The k nearest of `vectors` for each row of `queries`, both with an id and a
     vector: `query_id`, `rank` from 1, the neighbour's id, and `score`, the distance."""
@@ -132,44 +129,41 @@ def nearest(
 
     rows = usable(vectors)
     shards = max(1, -(-rows.count() // shard_rows))
-
-    def plant(table: pa.Table) -> pa.Table:
-        ids, points = _matrix(table)
-        tree = VantageTree.build(ids, points)
-        parts = [pa.array([points.shape[1]], pa.int32()), [tree.ids.tobytes()], [tree.vectors.tobytes()], [tree.nodes.tobytes()]]
-        return pa.table(parts, ["width", "ids", "vectors", "nodes"])
-
-    dealt = rows.withColumn("width", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards)))
-    trees = stored(dealt.groupBy("width", "shard").applyInArrow(plant, "width int, ids binary, vectors binary, nodes binary"))
-    trees = trees.repartition(shards, "ids")
-
-    asked, found = usable(queries).groupBy("id").agg(F.min("vector").alias("vector")).toLocalIterator(), None
-    while (block := list(islice(asked, block_queries))) or found is None:
-        by_width: dict[int, list] = {}
-        for row in block:
-            by_width.setdefault(len(row["vector"]), []).append(row)
-        held = {w: (np.array([r["id"] for r in part]), np.array([r["vector"] for r in part])) for w, part in by_width.items()}
-        shared = vectors.sparkSession.sparkContext.broadcast(held)
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    if row["width"] not in shared.value:
-                        continue
-                    ids, points = shared.value[row["width"]]
-                    stored_rows = np.frombuffer(row["vectors"]).reshape(-1, row["width"])
-                    tree = VantageTree(np.frombuffer(row["ids"], np.int64), stored_rows, np.frombuffer(row["nodes"]).reshape(-1, 7))
-                    away, near = tree.search(ids, points, k, factor)
-                    real = np.isfinite(away)
-                    yield pa.record_batch([pa.array(np.repeat(ids, real.sum(axis=1))), pa.array(near[real]), pa.array(away[real])], ["query_id", "id", "score"])
-
-        part = trees.mapInArrow(search, "query_id long, id long, score double")
-        found = part if found is None else found.unionByName(part)
+    held = rows.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
+    asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, planted, tree = None, [], None
+        for part in _runs(batches):
+            width, shard, is_query = (part.column(c)[0].as_py() for c in ("width", "shard", "is_query"))
+            if here != (width, shard):
+                here, planted, tree = (width, shard), [], None
+            ids = part.column("id").to_numpy()
+            points = part.column("vector").flatten().to_numpy().reshape(-1, width)
+            if not is_query:
+                planted.append((ids, points))
+                continue
+            if tree is None and planted:
+                tree = VantageTree.build(*map(np.concatenate, zip(*planted)))
+            if tree is not None:
+                away, near = tree.search(ids, points, k, factor)
+                real = np.isfinite(away)
+                yield pa.record_batch([pa.array(np.repeat(ids, real.sum(axis=1))), pa.array(near[real]), pa.array(away[real])], ["query_id", "id", "score"])
+
+    both = held.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True))).withColumn("width", F.size("vector"))
+    parts = min(shards, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = both.repartitionById(parts, (F.col("shard") % parts).cast("int")).sortWithinPartitions("width", "shard", "is_query")
+    found = dealt.mapInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    table = table.combine_chunks()
-    flat = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column("vector").chunks])
-    return table.column("id").to_numpy(), flat.reshape(table.num_rows, -1)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut where the tree, or the kind of row, changes."""
+    for batch in batches:
+        keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("width", "shard", "is_query")])
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), batch.num_rows]
+        for first, end in zip(cuts, cuts[1:]):
+            if end > first:
+                yield batch.slice(first, end - first)

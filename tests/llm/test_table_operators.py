@@ -46,10 +46,13 @@ def vector_rows(rnd, n):
     return rows + [(-1, None), (-2, []), (-3, [0.0] * 4), (-4, [1.0, None, 0.0, 0.0]), (-5, [float("nan"), 1.0, 1.0, 1.0]), (-6, [1.0, 2.0])]
 
 
-def test_exact_search_against_brute_force(spark):
+@pytest.mark.parametrize("batch_rows", [9, 10_000])
+def test_exact_search_against_brute_force(spark, batch_rows, request):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
     rows = vector_rows(random.Random(2), 300)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    result = vptree.nearest(table, table.where("vec_id % 20 = 0 or vec_id < 0"), k=7, shard_rows=150, block_queries=9).collect()
+    result = vptree.nearest(table, table.where("vec_id % 20 = 0 or vec_id < 0"), k=7, shard_rows=150).collect()
     good = {i: np.array(v, np.float32).astype(float) for i, v in rows if i >= 0}
     for q in (i for i in good if i % 20 == 0):
         expected = sorted((float(np.sqrt(((v - good[q]) ** 2).sum())), i) for i, v in good.items() if i != q)[:7]
