@@ -11,9 +11,9 @@ from plain ones, since quoting abuse is not abuse, and so do hits with company.
 A logistic model fitted on other labelled documents weighs these sums.
 
 Defined cases: null, empty and wordless texts score like any text without hits;
-unlabelled rows and null labels are not learned from; repeated rows get equal
-scores; without both labels to learn from every score is the known share of toxic
-documents, or 0."""
+unlabelled rows and null labels are not learned from; a document labelled both ways
+counts as toxic; repeated rows get equal scores; without both labels to learn from
+every score is the known share of toxic documents, or 0."""
 
 from __future__ import annotations
 
@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contractlens.llm.storage import stored
+
 WORD = re.compile(r"[^\W\d_]+")
 STEM_CHARS = range(4, 8)
 FUZZY_CHARS = 5
@@ -154,10 +156,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(signs @ self.weights, -30, 30)))
 
 
-def learn_lexicon(labelled: DataFrame, *, most_terms: int = 2_000, least_odds: float = 8.0) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, *, least_odds: float = 8.0) -> Lexicon:
     """From rows `text` and `toxic` (0 or 1): terms in three toxic documents or more,
     and `least_odds` times likelier there. A beginning stands for the words it
-    explains. At most `most_terms` terms are kept, the most frequent first."""
+    explains. `labelled` is a bounded sample, and so are its terms."""
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
@@ -166,9 +168,8 @@ def learn_lexicon(labelled: DataFrame, *, most_terms: int = 2_000, least_odds: f
         F.sum("bad").alias("bad"), F.sum("good").alias("good")
     )
     odds = ((F.col("bad") + 0.5) / (bad + 1)) / ((F.col("good") + 0.5) / (good + 1))
-    kept = counts.where((F.col("bad") >= 3) & (odds >= least_odds)).select("term", "bad", F.log(odds).alias("weight"))
-    rows = kept.orderBy(F.desc("bad"), F.length("term"), "term").limit(most_terms).collect()
-    return Lexicon({r["term"]: r["weight"] for r in rows})
+    kept = counts.where((F.col("bad") >= 3) & (odds >= least_odds)).select("term", F.log(odds).alias("weight"))
+    return Lexicon({r["term"]: r["weight"] for r in sorted(kept.collect())})
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,12 +197,13 @@ def learn_toxicity(
     each label are read, chosen by a hash of their id: two thirds for the lexicon,
     the rest to fit the weights. That bounds the ids that are broadcast, so the
     texts stay where they are."""
-    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["id"])
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = F.create_map(*[F.lit(x) for k in (0, 1) for x in (k, min(1.0, sample_rows / max(1, sizes.get(k, 0))))])
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     chosen = marks.where(place < share[F.col("toxic")])
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    sample = stored(sample)
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3))
     lexicon = learn_lexicon(sample.where(part < 2).select("text", "toxic"))
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)

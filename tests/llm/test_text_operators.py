@@ -145,20 +145,35 @@ def test_distances_against_dynamic_programming():
 
 def test_leaks_with_edits_are_found(spark):
     rnd = random.Random(4)
-    items = [prose(rnd, 40) for _ in range(6)] + [None, "", "too short"]
+    items = [prose(rnd, 40) for _ in range(6)] + [None, "", "Ten chars."]
     edited = items[1][:50] + "#" + items[1][52:]
-    texts = [f"Before.\n{items[0].upper()}  after", edited, prose(rnd, 300), items[2][:60], "too short", *odd_texts(rnd)]
+    texts = [f"Before.\n{items[0].upper()}  after", edited, prose(rnd, 300), items[2][:60], "often chars.", "so ten  chars. too", *odd_texts(rnd)]
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     for block in (100, 1_000_000):
         found = decontamination.leaked_items(documents(spark, texts), table, block_chars=block).collect()
-        assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(0, 0, 0), (1, 1, 2)}
+        assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(0, 0, 0), (1, 1, 2), (5, 8, 0)}
         kept = decontamination.without_leaks(documents(spark, texts), table, block_chars=block)
-        assert sorted(r.doc_id for r in kept.collect()) == list(range(2, len(texts)))
+        assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, *range(6, len(texts))]
     place = next(r for r in found if r.doc_id == 0)
     assert decontamination.folded(texts[0])[place.start : place.end] == items[0]
     assert decontamination.leaked_items(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_leaks_against_the_full_edit_distance():
+    """Items that share phrases, with edits at made-up places."""
+    rnd = random.Random(14)
+    shared = prose(rnd, 12)
+    items = [f"{prose(rnd, rnd.randint(4, 25))} {shared} {prose(rnd, rnd.randint(4, 25))}" for _ in range(25)]
+    search = decontamination.ItemSearch(list(enumerate(items)))
+    for _ in range(150):
+        text = list(rnd.choice(items))
+        for _ in range(rnd.randint(0, 20)):
+            text[rnd.randrange(len(text))] = rnd.choice(["", "x", "yz", " q"])
+        text = decontamination.folded(prose(rnd, 5) + " " + "".join(text) + " " + prose(rnd, 5))
+        expected = {i: d for i, item in enumerate(items) if (d := min(decontamination.distances(item, text))) <= search.budget(item)}
+        assert {i: d for i, d, _, _ in search(text)} == expected
+
+
 # Packing
 
 
@@ -293,3 +308,12 @@ def test_toxic_texts_score_higher_and_quotes_count_apart(spark):
     assert all(0 <= r.score <= 1 for r in odd)
     unlearned = toxicity.learn_toxicity(docs, labels.limit(0))
     assert all(math.isclose(r.score, 0, abs_tol=1e-6) for r in toxicity.score_toxicity(docs, unlearned).collect())
+
+
+def test_lexicon_keeps_every_telling_term(spark):
+    """3,000 made-up terms, each in four toxic texts and no other."""
+    rnd = random.Random(11)
+    terms = sorted({"".join(rnd.choices("qwxz", k=9)) for _ in range(3_100)})[:3_000]
+    rows = [(" ".join(terms[i::100]), 1) for i in range(100)] * 4 + [(prose(rnd, 20), 0) for _ in range(900)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(terms) <= set(lexicon.terms)
