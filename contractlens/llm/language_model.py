@@ -22,7 +22,7 @@ row a block. The answers number blocks times ranges, as the pieces of any shuffl
 `block_bytes` should grow with the executors' memory.
 
 Defined cases: null and empty texts consist of their end; repeated rows are scored
-alike and learned from each; an n-gram is known by a 62-bit hash; without documents to
+alike and learned from each; an n-gram is known by a 64-bit hash; without documents to
 learn from every probability is 1."""
 
 from __future__ import annotations
@@ -53,9 +53,9 @@ def from_planes(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0]
 
 
-def gram_hashes(texts: list[bytes | None], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For UTF-8 texts, the number of tokens of each, and a row for each order with the
-    hash of the n-gram that ends at each token. Words before a text's first count as
+def gram_hashes(texts: list[bytes | None], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For UTF-8 texts, the number of tokens of each, and for each order the
+    hashes of the n-grams that end at each token. Words before a text's first count as
     one that occurs nowhere else."""
     from xxhash import xxh3_64_intdigest
 
@@ -69,14 +69,12 @@ def gram_hashes(texts: list[bytes | None], order: int) -> tuple[np.ndarray, np.n
         before[first] = 1
         mixed = (before ^ before >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + word
         found.append((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9))
-    # The order in the lowest bits keeps n-grams of different orders apart.
-    return sizes, np.array([h >> np.uint64(2) << np.uint64(2) | np.uint64(i) for i, h in enumerate(found)])
+    return sizes, found
 
 
-def _own_counts(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How often each token's n-gram occurs in its own text."""
+def _own_counts(number: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each token's n-gram, given by number, occurs in its own text."""
     text = np.repeat(np.arange(len(sizes)), sizes)
-    _, number = np.unique(grams, return_inverse=True)
     _, at, times = np.unique(text * (int(number.max()) + 1) + number, return_inverse=True, return_counts=True)
     return times[at]
 
@@ -94,39 +92,42 @@ def count_tokens_in_corpus(docs: DataFrame, learned: Column, *, id_col: str, tex
 
     def list_grams(table: pa.Table) -> pa.Table:
         sizes, grams = gram_hashes(table["text"].to_pylist(), order)
-        distinct, at = np.unique(grams, return_inverse=True)
-        seen = np.tile(np.repeat(table["learned"].to_numpy(), sizes), order)
-        times = np.bincount(at.ravel(), weights=seen, minlength=len(distinct)).astype(np.int64)
-        cuts = np.searchsorted(distinct, edges)
-        gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(distinct, cuts)]
-        parts = [[to_planes(a) for a in column] for column in (gaps, np.split(times, cuts))]
-        return pa.table([pa.array([table["block"][0].as_py()] * blocks, pa.int64()), pa.array(range(blocks), pa.int64()), *map(pa.array, parts)],
-                        ["block", "range", "grams", "times"])
+        seen, parts = np.repeat(table["learned"].to_numpy(), sizes), []
+        for column in grams:
+            distinct, at = np.unique(column, return_inverse=True)
+            times = np.bincount(at, weights=seen, minlength=len(distinct)).astype(np.int64)
+            cuts = np.searchsorted(distinct, edges)
+            gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(distinct, cuts)]
+            parts += zip(map(to_planes, gaps), map(to_planes, np.split(times, cuts)))
+        places = [np.full(len(parts), table["block"][0].as_py()), *np.divmod(np.arange(len(parts)), blocks)]
+        return pa.table([*map(pa.array, places), *map(pa.array, zip(*parts))], ["block", "order", "range", "grams", "times"])
 
     def add_up(table: pa.Table) -> pa.Table:
         grams = [from_planes(gaps).cumsum() for gaps in table["grams"].to_pylist()]
         times = np.concatenate([from_planes(part) for part in table["times"].to_pylist()])
         distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(at, weights=times, minlength=len(distinct)).astype(np.int64)
-        single = totals[(distinct & 3) == 0]
         answers = [to_planes(part) for part in np.split(totals[at], np.cumsum([len(g) for g in grams])[:-1])]
-        n = table.num_rows
-        return pa.table([table["block"], table["range"], pa.array(answers), pa.array([int(single.sum())] * n), pa.array([int((single > 0).sum())] * n)],
-                        ["block", "range", "totals", "tokens", "words"])
+        whole = [pa.array(np.full(table.num_rows, n)) for n in (totals.sum(), (totals > 0).sum())]
+        return pa.table([table["block"], table["order"], table["range"], pa.array(answers), *whole], ["block", "order", "range", "totals", "tokens", "words"])
 
     def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("range")
+        answers = answers.sort_by([("order", "ascending"), ("range", "ascending")])
         sizes, grams = gram_hashes(table["text"].to_pylist(), order)
-        _, at = np.unique(grams, return_inverse=True)
-        totals = np.concatenate([from_planes(part) for part in answers["totals"].to_pylist()])[at].reshape(grams.shape)
+        totals, own = [], []
+        for k, column in enumerate(grams):
+            _, at = np.unique(column, return_inverse=True)
+            part = answers["totals"].slice(k * blocks, blocks).to_pylist()
+            totals.append(np.concatenate([from_planes(planes) for planes in part])[at])
+            own.append(_own_counts(at, sizes))
         ends = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(ends, pa.array(column)) for column in (*totals, *(_own_counts(g, sizes) for g in grams))]
-        whole = [pa.array(np.full(table.num_rows, answers[c].to_numpy().sum())) for c in ("tokens", "words")]
+        lists = [pa.ListArray.from_arrays(ends, pa.array(column)) for column in totals + own]
+        whole = [pa.array(np.full(table.num_rows, answers[c].slice(0, blocks).to_numpy().sum())) for c in ("tokens", "words")]
         return pa.table([table["id"], table["learned"], *lists, *whole], ["id", "learned", *names, "tokens", "words"])
 
     names = [f"{kind}_{k}" for kind in ("all", "own") for k in range(1, order + 1)]
-    listed = texts.groupBy("block").applyInArrow(list_grams, "block long, range long, grams binary, times binary")
-    totals = listed.groupBy("range").applyInArrow(add_up, "block long, range long, totals binary, tokens long, words long")
+    listed = texts.groupBy("block").applyInArrow(list_grams, "block long, order long, range long, grams binary, times binary")
+    totals = listed.groupBy("order", "range").applyInArrow(add_up, "block long, order long, range long, totals binary, tokens long, words long")
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, learned boolean, {''.join(f'{n} array<long>, ' for n in names)}tokens long, words long"
     return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(look_up, schema)
 
@@ -191,12 +192,12 @@ def learn_weights(counted: DataFrame, order: int, rounds: int = 100) -> np.ndarr
 
 
 def score_texts(
-    docs: DataFrame, learned: Column, *, id_col: str = "doc_id", text_col: str = "text", order: int = 2, block_bytes: int = 12_000_000
+    docs: DataFrame, learned: Column, *, id_col: str = "doc_id", text_col: str = "text", order: int = 2, block_bytes: int = 8_000_000
 ) -> DataFrame:
     """One row per document: its id, `learned`, `n_tokens` with the end, `n_known` of
     them seen in learned documents, `train_tokens` in all of those, `base_score`, the
     log10 probability by word counts with 0.1 added, and `score`, by the model. `learned`
-    tells which documents are learned from; `order` is 4 at most."""
+    tells which documents are learned from."""
     counted = count_tokens_in_corpus(docs, learned, id_col=id_col, text_col=text_col, order=order, block_bytes=block_bytes)
     counted = stored(counted, compression="zstd")
     weights = docs.sparkSession.sparkContext.broadcast(learn_weights(counted, order))
