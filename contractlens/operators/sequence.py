@@ -8,12 +8,14 @@ group into parts and returns what the plain window functions would:
    contract number, the month of a date. Parts follow the order, and a row is in
    the same part wherever the plan is run.
 2. Window functions run within each part.
-3. Each part is summed up in one row: row count, sums, distinct values, and the
-   few rows at either end. A window over these rows gives what a part takes over
-   from those before and after it, joined back on (group, part).
-
-All of it is one lazy plan: nothing runs until the result is read, and filters
-on the group reach the input.
+3. The few rows at either end of each part meet in a window of their own, which gives
+   what they take over from the parts before and after: the values of neighbouring
+   rows, and the sums and ranks so far.
+4. Sums and ranks so far are handed to all rows of the part.
+
+Each step is a window over the rows of the one before, so the input is read once
+however many steps follow each other. Nothing runs until the result is read, and
+filters on the group reach the input.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-PART, POS, BACK = "_part", "_row", "_row_from_end"
+PART, POS, BACK, MEETING = "_part", "_row", "_row_from_end", "_meeting"
 
 # Characters of a text key that name its part: a contract number without its last
 # three digits, and for rows that lack one, a record id without its last ones.
@@ -88,57 +90,36 @@ def within_group(
     sums = {position: F.lit(1).cast("long")} if position else {}
     sums |= running_sums or {}
     keys = [sort_key(c) for c in order] + [F.col(c).asc_nulls_last() for c in columns]
-    reach = max([0, *(abs(k) for _, k in shifts.values())])
+    reach = max([1, *(abs(k) for _, k in shifts.values())])
 
-    rows = df.withColumn(PART, order_part(df, order))
     part = Window.partitionBy(group, PART)
     ordered = part.orderBy(*keys)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = [F.row_number().over(ordered).alias(POS), (F.count(F.lit(1)).over(part) - F.row_number().over(ordered) + 1).alias(BACK)]
-
-    local = [F.coalesce(F.sum(e).over(running), F.lit(0)).alias(f"_sq_{n}") for n, e in sums.items()]
-    local += [(F.lag(c, k) if k > 0 else F.lead(c, -k)).over(ordered).alias(f"_sq_{n}") for n, (c, k) in shifts.items()]
-    if dense_rank:
-        local.append(F.dense_rank().over(part.orderBy(sort_key(order[0]))).alias(f"_sq_{dense_rank}"))
-    main = rows.select("*", *(placed if shifts else []), *local)
-
-    taken = _taken_over(rows.select("*", *placed) if shifts else rows, group, order[0], shifts, sums, dense_rank, reach)
-    joined = main.join(taken, main[group].eqNullSafe(taken["_sq_group"]) & main[PART].eqNullSafe(taken["_sq_of"]))
-
-    added = {n: F.col(f"_sq_{n}") + F.col(f"_sq_before_{n}") for n in sums}
-    for n, (_, k) in shifts.items():
-        if k > 0:
-            beyond = F.try_element_at("_sq_behind", (F.col(POS) - k - 1).cast("int"))
-            added[n] = F.when(F.col(POS) > k, F.col(f"_sq_{n}")).otherwise(beyond[n])
-        else:
-            beyond = F.try_element_at("_sq_ahead", (1 - k - F.col(BACK)).cast("int"))
-            added[n] = F.when(F.col(BACK) > -k, F.col(f"_sq_{n}")).otherwise(beyond[n])
-    if dense_rank:
-        added[dense_rank] = (F.col(f"_sq_{dense_rank}") + F.col(f"_sq_before_{dense_rank}")).cast("long")
+    local = {POS: F.row_number().over(ordered), BACK: F.count(F.lit(1)).over(part) - F.row_number().over(ordered) + 1}
+    local |= {f"_in_{n}": F.coalesce(F.sum(e).over(running), F.lit(0)) for n, e in sums.items()}
+    local |= {f"_of_{n}": F.coalesce(F.sum(e).over(part), F.lit(0)) for n, e in sums.items()}
+    local |= {f"_in_{n}": _shift(c, k).over(ordered) for n, (c, k) in shifts.items()}
+    rows = df.withColumn(PART, order_part(df, order)).select("*", *[e.alias(n) for n, e in local.items()])
+    carried = list(sums)
+    if dense_rank:  # A missing key is no value of its own here: it ranks behind all others.
+        key = F.col(order[0].removeprefix("-"))
+        rows = rows.withColumn(f"_in_{dense_rank}", F.dense_rank().over(part.orderBy(sort_key(order[0]))))
+        rows = rows.withColumn(f"_of_{dense_rank}", F.coalesce(F.max(F.when(key.isNotNull(), F.col(f"_in_{dense_rank}"))).over(part), F.lit(0)))
+        carried.append(dense_rank)
+
+    # The ends of all parts of a group meet; the other rows stay with their part.
+    rows = rows.withColumn(MEETING, F.when((F.col(POS) > reach) & (F.col(BACK) > reach), F.col(PART)))
+    ends = Window.partitionBy(group, MEETING).orderBy(PART, POS)
+    before = ends.rowsBetween(Window.unboundedPreceding, -1)
+    taken = {f"_by_{n}": _shift(c, k).over(ends) for n, (c, k) in shifts.items()}
+    taken |= {f"_by_{n}": F.when(F.col(POS) == 1, F.coalesce(F.sum(F.when(F.col(POS) == 1, F.col(f"_of_{n}"))).over(before), F.lit(0))) for n in carried}
+    rows = rows.select("*", *[e.alias(n) for n, e in taken.items()])
+
+    added = {n: F.when(F.col(POS if k > 0 else BACK) > abs(k), F.col(f"_in_{n}")).otherwise(F.col(f"_by_{n}")) for n, (_, k) in shifts.items()}
+    added |= {n: F.col(f"_in_{n}") + F.max(f"_by_{n}").over(part) for n in carried}
     names = [*([position] if position else []), *shifts, *(n for n in sums if n != position), *([dense_rank] if dense_rank else [])]
-    return joined.select(*[main[c] for c in columns], *[added[n].alias(n) for n in names])
+    return rows.select(*columns, *[(added[n].cast("long") if n == dense_rank else added[n]).alias(n) for n in names])
 
 
-def _taken_over(
-    rows: DataFrame, group: str, first_key: str, shifts: Mapping[str, tuple[str, int]], sums: Mapping[str, Column],
-    dense_rank: str | None, reach: int,
-) -> DataFrame:
-    """Per group and part: what earlier parts add to sums and ranks, and the values
-    of the `reach` rows before the part and after it."""
-    totals = [F.coalesce(F.sum(e), F.lit(0)).alias(f"_sq_total_{n}") for n, e in sums.items()]
-    if dense_rank:  # A missing key is no value of its own here: it ranks behind all others.
-        totals.append(F.count_distinct(F.col(first_key.removeprefix("-"))).alias(f"_sq_total_{dense_rank}"))
-    if shifts:
-        values = F.struct(POS, *[F.col(c).alias(n) for n, (c, _) in shifts.items()])
-        totals += [F.sort_array(F.collect_list(F.when(F.col(at) <= reach, values))).alias(f"{at}s") for at in (POS, BACK)]
-    parts = rows.groupBy(F.col(group).alias("_sq_group"), F.col(PART).alias("_sq_of")).agg(*totals)
-    chain = Window.partitionBy("_sq_group").orderBy("_sq_of")
-    before = chain.rowsBetween(Window.unboundedPreceding, -1)
-    out = [
-        F.coalesce(F.sum(f"_sq_total_{n}").over(before), F.lit(0)).alias(f"_sq_before_{n}")
-        for n in [*sums, *([dense_rank] if dense_rank else [])]
-    ]
-    if shifts:  # Every part has a row, so `reach` parts hold enough of them.
-        out.append(F.flatten(F.collect_list(f"{BACK}s").over(chain.rowsBetween(-reach, -1))).alias("_sq_behind"))
-        out.append(F.flatten(F.collect_list(f"{POS}s").over(chain.rowsBetween(1, reach))).alias("_sq_ahead"))
-    return parts.select("_sq_group", "_sq_of", *out)
+def _shift(column: str, by: int) -> Column:
+    return F.lag(column, by) if by > 0 else F.lead(column, -by)

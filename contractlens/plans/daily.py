@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from contractlens.operators import daily as dl
 from contractlens.operators import orders as od
-from contractlens.plans.history import snapshot_key_audit
+from contractlens.operators.changes import FINGERPRINT, fingerprints, outdated_days
+from contractlens.operators.history import snapshot_key_audit
 from contractlens.rules import DEFAULT_RULES, Rules
-from contractlens.sources.sinks import overwrite_days, store_root
+from contractlens.session import shared_dir
+from contractlens.sources import schemas
+from contractlens.sources.sinks import has_table, read_partitions, read_table, replace_partitions, store_root, write_table
 from contractlens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -101,20 +105,82 @@ def pending_orders_daily(spark: SparkSession, location: str) -> DataFrame:
     return plan(spark, location).pending
 
 
+def snapshot_days(tables: Tables) -> list[dt.date]:
+    """Every snapshot day of the contract and order histories (a list of
+    calendar days, small whatever the data size)."""
+    days = tables.contract_hist.select("snapshot_date").union(tables.order_hist.select("snapshot_date"))
+    return sorted(r[0] for r in days.distinct().collect() if r[0] is not None)
+
+
+def days_to_rebuild(tables: Tables, days: list[dt.date]) -> list[dt.date]:
+    """The snapshot days whose contract rows a rebuild of `days` must read.
+
+    The current contract is ranked per load day, and a load day can span
+    two snapshot days, so every snapshot day sharing a load day with the
+    requested days is read too (and then dropped from the output)."""
+    ch = tables.contract_hist
+    load_days = ch.where(F.col("snapshot_date").isin(days)).select("load_date").distinct()
+    linked = ch.join(F.broadcast(load_days), "load_date", "left_semi").select("snapshot_date").distinct()
+    return sorted(set(days) | {r[0] for r in linked.collect()})
+
+
+def restricted(tables: Tables, contract_days: list[dt.date], report_days: list[dt.date]) -> Tables:
+    """The same tables with the history cut to the days a rebuild reads."""
+    out = copy(tables)
+    wide = F.col("snapshot_date").isin(contract_days)
+    narrow = F.col("snapshot_date").isin(report_days)
+    out.__dict__["contract_hist"] = tables.contract_hist.where(wide)
+    out.__dict__["account_hist"] = tables.account_hist.where(wide)
+    out.__dict__["user_hist"] = tables.user_hist.where(wide)
+    out.__dict__["order_hist"] = tables.order_hist.where(narrow)
+    out.__dict__["opportunity_hist"] = tables.opportunity_hist.where(narrow)
+    return out
+
+
+def refresh_daily_days(tables: Tables, days: list[dt.date], store: str) -> None:
+    """Rebuilds the daily report for `days` and swaps those day partitions."""
+    contract_days = days_to_rebuild(tables, days)
+    report = DailyPlan(restricted(tables, contract_days, days)).report
+    rows = report.where(F.col("snapshot_date").isin(days)).checkpoint()
+    replace_partitions(rows, store, "snapshot_date", days)
+
+
+def _built_from(store: str) -> str:
+    """The table that holds the fingerprints a stored report was built from."""
+    return f"{store.rstrip('/')}_built_from"
+
+
+def forget_days(spark: SparkSession, store: str, days: list[dt.date]) -> None:
+    """Has the next run of the daily report rebuild `days`, whatever their input."""
+    if has_table(spark, _built_from(store)):
+        known = read_table(spark, _built_from(store))
+        write_table(known.where(~F.coalesce(F.col("snapshot_date").isin(days), F.lit(False))), _built_from(store))
+
+
 def daily_current_contract_report(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """The daily report: current contracts, then pending orders (a union that
-    keeps duplicates). Snapshot keys held by more than one row are audited and
-    logged first, since they repeat report rows. The report is written to `store`
-    by snapshot day, replacing only the days it has, and returned as stored."""
-    p = plan(spark, location)
-    repeated = snapshot_key_audit(spark, location).count()
-    if repeated:
-        log.warning("%d history keys are held by more than one row", repeated)
-    store = store or store_root(spark, location, "daily_report")
-    overwrite_days(p.report, store)
-    days = p.t.contract_hist.select("snapshot_date").union(p.t.order_hist.select("snapshot_date")).distinct()
-    stored = spark.read.schema(p.report.schema).parquet(store)
-    return stored.join(days, "snapshot_date", "left_semi").select(*p.report.columns)
+    keeps duplicates), stored at `store` by snapshot day.
+
+    Only days whose input changed since the last run are rebuilt, and a day that lost all
+    its rows is emptied. The fingerprints of the input are stored last, so a run that was
+    stopped is made up for by the next. Contract snapshot keys held by differing rows are
+    logged for the rebuilt days, since they repeat report rows. Returns the report of all
+    days in the input."""
+    shared_dir(spark)
+    store, tables = store or store_root(spark, location, "daily_report"), Tables(spark, location)
+    inputs = {name: tables.history(name) for name in schemas.HISTORY_TABLES}
+    inputs |= {"crm_order": tables.order, "crm_account": tables.account, "crm_override": tables.override}
+    inputs |= {"rules": spark.createDataFrame([(repr(DEFAULT_RULES),)], "rules string")}
+    now = fingerprints(inputs).collect()
+    before = read_table(spark, _built_from(store)).collect() if has_table(spark, _built_from(store)) else []
+    if days := sorted(outdated_days(before, now, "crm_contract_hist")):
+        snapshots = tables.contract_hist.where(F.col("snapshot_date").isin(days))
+        differing = snapshot_key_audit(snapshots, schemas.CONTRACT_HIST.fieldNames(), "crm_contract_hist").where("has_conflict").count()
+        if differing:
+            log.warning("%d contract snapshot keys are held by differing rows", differing)
+        refresh_daily_days(tables, days, store)
+        write_table(spark.createDataFrame(now, FINGERPRINT).coalesce(1), _built_from(store))
+    return read_partitions(spark, store, "snapshot_date", {r.snapshot_date for r in now if r.snapshot_date}).select(*DailyPlan.COLUMNS)
 
 
 def sorted_daily_report(spark: SparkSession, location: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contractlens.operators import hierarchy as hy
 from contractlens.operators import overrides as ov
@@ -81,11 +82,13 @@ def typed_current_contracts(spark: SparkSession, location: str) -> DataFrame:
 
 def typed_contract_snapshots(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
     """Contract snapshots with typed dates, clock days and test flag, written to
-    `store` by snapshot day."""
+    `store` by snapshot day. Returns the days in the input; days that have left it stay
+    in the store."""
     typed = qa.typed_contract_snapshots(Tables(spark, location).contract_hist)
     store = store or store_root(spark, location, "typed_contract_snapshots")
     overwrite_days(typed, store)
-    return spark.read.schema(typed.schema).parquet(store).select(*typed.columns)
+    days = [r.snapshot_date for r in typed.select("snapshot_date").distinct().collect()]
+    return spark.read.schema(typed.schema).parquet(store).where(F.col("snapshot_date").isin(days)).select(*typed.columns)
 
 
 def ultimate_parent_account(spark: SparkSession, location: str) -> DataFrame:

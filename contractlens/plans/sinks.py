@@ -13,16 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractlens.plans.daily import DailyPlan
+from contractlens.plans.daily import DailyPlan, forget_days, refresh_daily_days, snapshot_days
 from contractlens.plans.lifecycle import LifecyclePlan
 from contractlens.session import shared_dir
 from contractlens.sources import schemas
-from contractlens.sources.sinks import has_table, publish_view, read_partitions, read_table, read_view, replace_partitions, store_root, write_table
+from contractlens.sources.sinks import has_table, publish_view, read_partitions, read_table, read_view, store_root, write_table
 from contractlens.sources.tables import Tables, table_path
 
 def ingest_history(history: DataFrame) -> DataFrame:
@@ -68,46 +67,6 @@ def history_partition_ingest(spark: SparkSession, location: str, target: str | N
     return result
 
 
-def snapshot_days(tables: Tables) -> list[dt.date]:
-    """Every snapshot day of the contract and order histories (a list of
-    calendar days, small whatever the data size)."""
-    days = tables.contract_hist.select("snapshot_date").union(tables.order_hist.select("snapshot_date"))
-    return sorted(r[0] for r in days.distinct().collect() if r[0] is not None)
-
-
-def days_to_rebuild(tables: Tables, days: list[dt.date]) -> list[dt.date]:
-    """The snapshot days whose contract rows a rebuild of `days` must read.
-
-    The current contract is ranked per load day, and a load day can span
-    two snapshot days, so every snapshot day sharing a load day with the
-    requested days is read too (and then dropped from the output)."""
-    ch = tables.contract_hist
-    load_days = ch.where(F.col("snapshot_date").isin(days)).select("load_date").distinct()
-    linked = ch.join(F.broadcast(load_days), "load_date", "left_semi").select("snapshot_date").distinct()
-    return sorted(set(days) | {r[0] for r in linked.collect()})
-
-
-def restricted(tables: Tables, contract_days: list[dt.date], report_days: list[dt.date]) -> Tables:
-    """The same tables with the history cut to the days a rebuild reads."""
-    out = copy(tables)
-    wide = F.col("snapshot_date").isin(contract_days)
-    narrow = F.col("snapshot_date").isin(report_days)
-    out.__dict__["contract_hist"] = tables.contract_hist.where(wide)
-    out.__dict__["account_hist"] = tables.account_hist.where(wide)
-    out.__dict__["user_hist"] = tables.user_hist.where(wide)
-    out.__dict__["order_hist"] = tables.order_hist.where(narrow)
-    out.__dict__["opportunity_hist"] = tables.opportunity_hist.where(narrow)
-    return out
-
-
-def refresh_daily_days(tables: Tables, days: list[dt.date], store: str) -> None:
-    """Rebuilds the daily report for `days` and swaps those day partitions."""
-    contract_days = days_to_rebuild(tables, days)
-    report = DailyPlan(restricted(tables, contract_days, days)).report
-    rows = report.where(F.col("snapshot_date").isin(days)).checkpoint()
-    replace_partitions(rows, store, "snapshot_date", days)
-
-
 def daily_report_day_refresh(
     spark: SparkSession,
     location: str,
@@ -121,6 +80,7 @@ def daily_report_day_refresh(
     store = store or store_root(spark, location, "daily_report")
     tables = Tables(spark, location)
     days = sorted(set(days)) if days is not None else snapshot_days(tables)
+    forget_days(spark, store, days)
     refresh_daily_days(tables, days, store)
     return read_partitions(spark, store, "snapshot_date", days).select(*DailyPlan.COLUMNS)
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contractlens.operators.alerts import SIGHTINGS, contract_loss_alerts, contract_sightings
 from contractlens.operators.orders import DAILY_COLUMNS
-from contractlens.plans.daily import DailyPlan
-from contractlens.plans.sinks import days_to_rebuild, refresh_daily_days, restricted
+from contractlens.plans.daily import DailyPlan, days_to_rebuild, refresh_daily_days, restricted
 from contractlens.session import shared_dir
 from contractlens.sources import schemas
 from contractlens.sources.sinks import path_exists, read_batches, replace_partitions, store_root, write_batch

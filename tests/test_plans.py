@@ -41,3 +41,8 @@ def test_contract_history_scan_is_pruned(spark, sf001):
     df = daily.retain_within_grace(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "paymentterms" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_ordered_steps_do_not_multiply_the_scans(spark, sf001):
+    assert physical_plan(lifecycle.plan(spark, sf001).report).count("FileScan") <= 30
+    assert physical_plan(marts.evergreen_chain_origin(spark, sf001)).count("FileScan") <= 30
