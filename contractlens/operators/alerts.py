@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from contractlens.rules import DEFAULT_RULES, Rules
 
@@ -17,6 +17,12 @@ SIGHTINGS = StructType([
     *[StructField(name, StringType()) for name in ("account_id", "status", "sub_status")],
 ])
 
+# An alert as put into the outbox, with the micro-batch that brought it.
+ALERTS = StructType([
+    *[StructField(name, StringType()) for name in ("contract_id", "account_id")], StructField("lost_at", TimestampNTZType()),
+    *[StructField(name, StringType()) for name in ("status", "sub_status", "account_name", "owner_name")], StructField("batch_id", LongType()),
+])
+
 
 def is_loss(rules: Rules) -> Column:
     cancelled = (F.col("status") == rules.cancelled_status) & F.col("sub_status").isin(*rules.cancelled_churn_reasons)

@@ -1,9 +1,6 @@
-"""The lifecycle report and its steps in DuckDB SQL over the raw CRM tables.
-
-A second, independent statement of what the Spark jobs in `lifecycle.py`
-compute, used by the tests to check them. Every constant is one complete
-query over views named after the tables (crm_contract, crm_account, ...).
-"""
+"""First orders and manual corrections in DuckDB SQL over the raw CRM tables, stated
+independently of the Spark jobs and used by the tests to check them. The other steps of
+the lifecycle report are tested on hand-worked tables."""
 
 from __future__ import annotations
 
@@ -39,237 +36,8 @@ fo AS (
     QUALIFY activated_date IS NOT DISTINCT FROM min(activated_date) OVER (PARTITION BY account_id, contract_id)
 )"""
 
-CHAIN_CTES = f"""
-{VALID_OVERRIDES_CTE},
-{FIRST_ORDERS_CTE},
-cd AS (
-    SELECT c.*, o.id AS deal_id, o.po AS deal_po, o.ownerid AS deal_owner,
-           a.test_account AS acc_test, a.parentid AS acc_parent, a.partner_type AS acc_pt,
-           a.ownerid AS acc_owner,
-           {lenient('''CASE WHEN o.name LIKE '%Evergreen Migration%'
-                          THEN coalesce(nullif(c.startdate, ''), nullif(o.closedate, ''))
-                          WHEN o.stagename IN ('Closed Won', 'Closed Won-Finance')
-                          THEN coalesce(nullif(o.closedate, ''), nullif(c.startdate, ''))
-                          ELSE nullif(c.startdate, '') END''')} AS effective_start,
-           {lenient('c.startdate')} AS contract_start,
-           coalesce(nullif(c.date_of_cancellation, ''), nullif(c.enddate, '')) AS end_text
-    FROM crm_contract c
-    LEFT JOIN crm_opportunity o ON c.sbqq__opportunity = o.id
-    LEFT JOIN crm_account a ON a.id = c.accountid
-),
-rep AS (
-    SELECT *, {lenient('end_text')} AS contract_end FROM cd
-    WHERE (acc_test = false OR acc_test IS NULL)
-      AND (lower(deal_po) NOT LIKE '%usage%' OR deal_po IS NULL)
-      AND (end_text IS NULL OR {lenient('end_text')} >= DATE '2020-07-01')
-),
-enr AS (
-    SELECT DISTINCT r.accountid AS account_id, nullif(r.acc_parent, '') AS parent_id,
-           r.acc_pt AS partner_type, r.deal_id AS opportunity_id, fo.order_id,
-           u.name AS account_owner_name, u1.name AS opportunity_owner_name,
-           r.id AS contract_id, right(r.name, 8) AS contract_no, r.status, r.sub_status,
-           r.mspbillingtype AS billing_type, r.effective_start, r.contract_start, r.contract_end
-    FROM rep r
-    LEFT JOIN crm_user u ON u.id = r.acc_owner
-    LEFT JOIN crm_user u1 ON u1.id = r.deal_owner
-    LEFT JOIN fo ON fo.contract_id = r.id
-),
-waiting AS (
-    SELECT opportunityid AS opportunity_id, id AS order_id,
-           {lenient('activateddate')} AS effective_start, {lenient('effectivedate')} AS contract_start
-    FROM crm_order
-    WHERE coalesce(contract_id, '') = '' AND status = 'Activated' AND {lenient('effectivedate')} >= DATE '2021-02-01'
-),
-won AS (
-    SELECT id AS opportunity_id, accountid AS account_id, ownerid AS seller, {lenient('closedate')} AS closed
-    FROM crm_opportunity
-    WHERE stagename IN ('Closed Won', 'Closed Won-Finance') AND type = 'New Business'
-),
-partners AS (
-    SELECT id AS account_id, partner_type, ownerid AS keeper,
-           CASE WHEN parentid <> '' THEN parentid END AS parent_id,
-           CASE WHEN mspbillingtype <> '' THEN mspbillingtype END AS billing_type
-    FROM crm_account WHERE partner_type = 'MSP'
-),
-unc AS (
-    SELECT account_id, parent_id, partner_type, opportunity_id, order_id,
-           keepers.name AS account_owner_name, sellers.name AS opportunity_owner_name,
-           NULL::VARCHAR AS contract_id, NULL::VARCHAR AS contract_no, NULL::VARCHAR AS status, NULL::VARCHAR AS sub_status,
-           billing_type, effective_start, contract_start, NULL::DATE AS contract_end
-    FROM waiting JOIN won USING (opportunity_id) JOIN partners USING (account_id)
-    LEFT JOIN crm_user keepers ON keepers.id = keeper
-    LEFT JOIN crm_user sellers ON sellers.id = seller
-    WHERE closed < contract_start
-),
-base AS (
-    SELECT *, lag(sub_status) OVER (
-        PARTITION BY account_id ORDER BY contract_no ASC NULLS LAST, contract_id ASC NULLS LAST,
-        order_id ASC NULLS LAST, opportunity_id ASC NULLS LAST) AS previous_sub_status
-    FROM enr
-    UNION ALL
-    SELECT *, CAST(NULL AS VARCHAR) AS previous_sub_status FROM unc
-),
-ah AS (
-    SELECT *, CAST(snapshot_ts AS DATE) AS snapshot_date, CAST(load_ts AS DATE) AS load_date
-    FROM crm_account_hist
-),
-attrs AS (
-    SELECT DISTINCT b.*, e.msp_type AS eff_subtype, e.dynamicusage_tier AS eff_usage_tier,
-           e.partner_tier1 AS eff_partner_tier, e.geo, s.msp_type AS start_subtype
-    FROM base b
-    LEFT JOIN ah e ON e.id = b.account_id AND e.load_date = b.effective_start
-    LEFT JOIN ah s ON s.id = b.account_id AND s.snapshot_date = b.contract_start
-),
-fp AS (
-    SELECT account_id, snapshot_date, partner_subtype, usage_tier FROM (
-        SELECT id AS account_id, snapshot_date, msp_type AS partner_subtype,
-               dynamicusage_tier AS usage_tier,
-               dense_rank() OVER (PARTITION BY id ORDER BY snapshot_date) AS r
-        FROM ah WHERE nullif(msp_type, '') IS NOT NULL AND nullif(dynamicusage_tier, '') IS NOT NULL
-    ) WHERE r = 1
-),
-res AS (
-    SELECT t.*, CASE WHEN lower(t.partner_subtype) LIKE '%child%'
-                     THEN coalesce(nullif(t.first_usage_tier, ''), 'Registered')
-                     ELSE t.eff_partner_tier END AS partner_tier
-    FROM (
-        SELECT a.*, coalesce(nullif(fp.partner_subtype, ''), nullif(a.eff_subtype, ''),
-                             a.start_subtype) AS partner_subtype,
-               fp.usage_tier AS first_usage_tier
-        FROM attrs a LEFT JOIN fp ON fp.account_id = a.account_id
-    ) t
-),
-det AS (
-    SELECT DISTINCT account_id, parent_id, partner_type, opportunity_id, order_id,
-           account_owner_name, opportunity_owner_name, contract_id, contract_no, status,
-           sub_status, billing_type, effective_start, contract_start, contract_end,
-           previous_sub_status, partner_subtype, partner_tier, geo
-    FROM res
-),
-seq AS (
-    SELECT d.*,
-           CAST(dense_rank() OVER (PARTITION BY account_id ORDER BY contract_no ASC NULLS LAST)
-                AS BIGINT) AS contract_rank,
-           lag(effective_start) OVER w_seq AS previous_effective_start,
-           CASE WHEN previous_sub_status = 'Converted to Evergreen'
-                THEN lag(contract_end, 2) OVER w_seq ELSE lag(contract_end, 1) OVER w_seq
-           END AS previous_end,
-           lead(partner_tier) OVER w_start AS next_partner_tier,
-           lead(geo) OVER w_start AS next_geo
-    FROM det d
-    WINDOW w_seq AS (PARTITION BY account_id ORDER BY contract_no ASC NULLS LAST,
-                     contract_id ASC NULLS LAST, order_id ASC NULLS LAST,
-                     opportunity_id ASC NULLS LAST, partner_subtype ASC NULLS LAST,
-                     partner_tier ASC NULLS LAST, geo ASC NULLS LAST),
-           w_start AS (PARTITION BY account_id ORDER BY effective_start ASC NULLS LAST,
-                       contract_id ASC NULLS LAST, order_id ASC NULLS LAST,
-                       opportunity_id ASC NULLS LAST, partner_subtype ASC NULLS LAST,
-                       partner_tier ASC NULLS LAST, geo ASC NULLS LAST)
-),
-bill AS (
-    SELECT * FROM seq WHERE billing_type IN ('Usage', 'Upfront') AND partner_type = 'MSP'
-),
-lab AS (
-    SELECT b.*,
-           CAST(date_diff('day', b.previous_end, b.effective_start) AS BIGINT) AS gap_days,
-           CASE WHEN b.status = 'Cancelled' AND last_day(b.effective_start) = last_day(b.contract_end) THEN false
-                WHEN b.sub_status IN ('Moved to Direct to 2-Tier', 'Moved to 2-Tier to Direct', '2-Tier Parent Switch') THEN false
-                WHEN b.contract_rank = 1 AND b.sub_status <> 'Migration' THEN true
-                WHEN b.contract_rank = 1 AND b.contract_id IS NULL THEN true
-                WHEN date_diff('day', b.previous_end, b.effective_start) >= 90 AND b.sub_status IS NOT NULL THEN true
-                WHEN b.contract_rank = 2 AND b.previous_sub_status = 'Converted to Evergreen' AND b.sub_status IS NOT NULL THEN true
-                WHEN b.contract_id IN (SELECT record_id FROM ovr WHERE override_kind = 'force_net_new')
-                     AND b.sub_status <> 'Migration' THEN true
-                ELSE false END AS is_net_new,
-           CASE WHEN b.effective_start IS NOT NULL AND b.contract_end IS NOT NULL
-                     AND last_day(b.effective_start) <> last_day(b.contract_end)
-                     AND ((b.status = 'Cancelled' AND b.sub_status IN ('Terminated via API', 'Termination',
-                              'Refunded', 'Collections', 'Master Contract Cancelled', 'Non-renewal',
-                              'Suspended Via API', ''))
-                          OR (b.status = 'Expired' AND b.sub_status IN ('Non-renewal', '')))
-                THEN true ELSE false END AS is_churn,
-           CASE WHEN b.contract_rank > 1 AND b.previous_sub_status = 'Converted to Evergreen'
-                THEN coalesce(b.previous_effective_start, b.effective_start)
-                WHEN es.override_date IS NOT NULL THEN es.override_date
-                ELSE b.effective_start END AS reported_start
-    FROM bill b
-    LEFT JOIN (SELECT record_id, override_date FROM ovr WHERE override_kind = 'effective_start') es
-           ON es.record_id = b.account_id
-),
-report AS (
-    SELECT l.account_id, l.parent_id, l.opportunity_id, l.order_id, l.contract_id,
-           l.reported_start AS effective_start, l.contract_start, l.contract_end, l.billing_type,
-           l.status, l.sub_status, l.account_owner_name, l.opportunity_owner_name,
-           coalesce(l.partner_tier, l.next_partner_tier) AS partner_tier,
-           coalesce(l.geo, l.next_geo) AS geo, l.is_net_new, l.is_churn, l.partner_subtype,
-           p.name AS parent_name,
-           CASE WHEN l.partner_subtype IN ('Strategic Master', 'Strategic Child') THEN 'Strategic'
-                WHEN l.partner_subtype IN ('Direct', 'Non-Strategic Master', 'Non-Strategic Child') THEN 'Direct'
-                WHEN l.parent_id IN (SELECT record_id FROM ovr WHERE override_kind = 'strategic_parent') THEN 'Strategic'
-                ELSE 'Direct' END AS account_class
-    FROM lab l LEFT JOIN crm_account p ON p.id = l.parent_id
-)"""
-
-
-def _chain(select: str) -> str:
-    return f"WITH {CHAIN_CTES}\n{select}"
-
-
 FIRST_ACTIVATED_ORDER_SQL = f"WITH {FIRST_ORDERS_CTE}\nSELECT * FROM fo"
 
-CONTRACT_EFFECTIVE_DATES_SQL = _chain(
-    "SELECT id AS contract_id, accountid AS account_id, deal_id AS opportunity_id, effective_start,"
-    f" contract_start, {lenient('end_text')} AS contract_end FROM cd"
-)
-REPORTABLE_CONTRACTS_SQL = _chain("SELECT id AS contract_id, accountid AS account_id, contract_end FROM rep")
-ENRICH_CONTRACTS_SQL = _chain("SELECT * FROM enr")
-UNCONTRACTED_ORDERS_SQL = _chain("SELECT * FROM unc")
-ALL_PARTNER_CONTRACTS_SQL = _chain("SELECT * FROM base")
-FIRST_POPULATED_SNAPSHOT_SQL = _chain("SELECT * FROM fp")
-ATTRIBUTES_ON_DATE_SQL = _chain("SELECT * FROM attrs")
-RESOLVE_PARTNER_SUBTYPE_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, contract_no, effective_start, partner_subtype,"
-    " first_usage_tier FROM res"
-)
-RESOLVE_PARTNER_TIER_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, contract_no, effective_start, partner_subtype,"
-    " partner_tier FROM res"
-)
-CONTRACT_SEQUENCE_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, opportunity_id, contract_no, effective_start,"
-    " contract_rank, previous_effective_start FROM seq"
-)
-PREVIOUS_CONTRACT_END_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, opportunity_id, contract_no, previous_sub_status,"
-    " contract_end, previous_end FROM seq"
-)
-COVERAGE_GAP_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, opportunity_id, contract_no, effective_start, previous_end,"
-    " CAST(date_diff('day', previous_end, effective_start) AS BIGINT) AS gap_days,"
-    " coalesce(date_diff('day', previous_end, effective_start) >= 90, false) AS is_reactivation FROM seq"
-)
-FILL_FROM_NEXT_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, opportunity_id, contract_no, effective_start,"
-    " next_partner_tier, next_geo, coalesce(partner_tier, next_partner_tier) AS filled_tier,"
-    " coalesce(geo, next_geo) AS filled_geo FROM seq"
-)
-SEQUENCED_CONTRACT_DETAILS_SQL = _chain("SELECT * FROM seq")
-BILLABLE_PARTNER_ROWS_SQL = _chain("SELECT * FROM bill")
-FLAG_NET_NEW_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, opportunity_id, contract_no, contract_rank, sub_status,"
-    " is_net_new FROM lab"
-)
-FLAG_CHURN_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, opportunity_id, contract_no, status, sub_status,"
-    " is_churn FROM lab"
-)
-RESTATE_EFFECTIVE_START_SQL = _chain(
-    "SELECT account_id, contract_id, order_id, opportunity_id, contract_no, effective_start,"
-    " reported_start FROM lab"
-)
-CLASSIFY_ACCOUNT_SQL = _chain("SELECT * FROM report")
-CONTRACT_LIFECYCLE_REPORT_SQL = CLASSIFY_ACCOUNT_SQL
-
 APPLY_OVERRIDES_SQL = """
 SELECT o.override_kind, o.record_id, o.override_date,
        CASE WHEN o.override_kind = 'force_net_new'

@@ -1,42 +1,44 @@
 """The report summaries in DuckDB SQL, stated independently of the Spark jobs
-in `marts.py` and used by the tests to check them."""
+in `marts.py` and used by the tests to check them.
+
+Summaries of the lifecycle report read its rows from the view `lifecycle_report`, or
+those of its earlier steps from `labelled_rows` and `sequenced_rows`."""
 
 from __future__ import annotations
 
 from contractlens.plans.daily_sql import DAILY_CTES
-from contractlens.plans.lifecycle_sql import CHAIN_CTES
 
 
 def _lifecycle(extra_ctes: str, select: str) -> str:
-    return f"WITH {CHAIN_CTES}{extra_ctes}\n{select}"
+    return f"WITH {extra_ctes}\n{select}" if extra_ctes else select
 
 
 def _daily(extra_ctes: str, select: str) -> str:
     return f"WITH {DAILY_CTES}{extra_ctes}\n{select}"
 
 
-EVENTS_CTE = """,
+EVENTS_CTE = """
 ev AS (
     SELECT CAST(date_trunc('month', effective_start) AS DATE) AS month, account_id, geo,
            partner_tier, account_class, 'new' AS kind
-    FROM report WHERE is_net_new
+    FROM lifecycle_report WHERE is_net_new
     UNION ALL
     SELECT CAST(date_trunc('month', contract_end) AS DATE) AS month, account_id, geo,
            partner_tier, account_class, 'churn' AS kind
-    FROM report WHERE is_churn
+    FROM lifecycle_report WHERE is_churn
 )"""
 
 NET_NEW_ACCOUNTS_BY_MONTH_SQL = _lifecycle(
     "",
     "SELECT CAST(date_trunc('month', effective_start) AS DATE) AS month,"
     " count(DISTINCT account_id) AS n_accounts, count(*) AS n_rows"
-    " FROM report WHERE is_net_new GROUP BY 1",
+    " FROM lifecycle_report WHERE is_net_new GROUP BY 1",
 )
 CHURNED_ACCOUNTS_BY_MONTH_SQL = _lifecycle(
     "",
     "SELECT CAST(date_trunc('month', contract_end) AS DATE) AS month,"
     " count(DISTINCT account_id) AS n_accounts, count(*) AS n_rows"
-    " FROM report WHERE is_churn GROUP BY 1",
+    " FROM lifecycle_report WHERE is_churn GROUP BY 1",
 )
 NET_NEW_CHURN_BY_SEGMENT_SQL = _lifecycle(
     EVENTS_CTE,
@@ -66,22 +68,22 @@ ACCOUNT_TENURE_SQL = _lifecycle(
     " count(*) FILTER (WHERE is_net_new) AS n_net_new,"
     " count(*) FILTER (WHERE is_churn) AS n_churn,"
     " CAST(date_diff('day', min(effective_start), max(contract_end)) AS BIGINT) AS tenure_days"
-    " FROM report GROUP BY account_id",
+    " FROM lifecycle_report GROUP BY account_id",
 )
 REACTIVATED_ACCOUNTS_SQL = _lifecycle(
     "",
     "SELECT account_id, contract_id, order_id, contract_no, effective_start, previous_end, gap_days"
-    " FROM lab WHERE is_net_new AND contract_rank > 1 AND gap_days >= 90",
+    " FROM labelled_rows WHERE is_net_new AND contract_rank > 1 AND gap_days >= 90",
 )
 # Follows the links back one row at a time with a recursive walk.
 EVERGREEN_CHAIN_ORIGIN_SQL = _lifecycle(
-    """,
+    """
 pos AS (
     SELECT *, row_number() OVER (
         PARTITION BY account_id ORDER BY contract_no ASC NULLS LAST, contract_id ASC NULLS LAST,
         order_id ASC NULLS LAST, opportunity_id ASC NULLS LAST, partner_subtype ASC NULLS LAST,
         partner_tier ASC NULLS LAST, geo ASC NULLS LAST) AS p
-    FROM seq WHERE contract_id IS NOT NULL
+    FROM sequenced_rows WHERE contract_id IS NOT NULL
 ),
 walk AS (
     SELECT account_id, p AS start_p, p AS cur_p FROM pos

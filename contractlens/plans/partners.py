@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from contractlens.operators import daily as dl
 from contractlens.operators import partners as pt
 from contractlens.plans import daily, lifecycle
-from contractlens.plans.sinks import days_to_rebuild, restricted
+from contractlens.plans.daily import days_to_rebuild, restricted
 from contractlens.rules import DEFAULT_RULES
 from contractlens.session import shared_dir
 from contractlens.sources.tables import Tables

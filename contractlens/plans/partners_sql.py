@@ -1,16 +1,14 @@
 """Retention, renewal and concentration summaries in DuckDB SQL, stated
 independently of the Spark jobs in `partners.py` and used by the tests to check
-them."""
+them. The lifecycle report's rows come from the view `lifecycle_report`."""
 
 from __future__ import annotations
 
 from contractlens.plans.daily_sql import DAILY_CTES
-from contractlens.plans.lifecycle_sql import CHAIN_CTES
 
-CONTRACT_RENEWAL_RATE_MONTHLY_SQL = f"""WITH {CHAIN_CTES},
-ended AS (
+CONTRACT_RENEWAL_RATE_MONTHLY_SQL = """WITH ended AS (
     SELECT DISTINCT CAST(date_trunc('month', contract_end) AS DATE) AS month, contract_id, sub_status, is_churn
-    FROM report
+    FROM lifecycle_report
     WHERE status IN ('Expired', 'Cancelled') AND contract_id IS NOT NULL AND contract_end IS NOT NULL
 ),
 counts AS (
@@ -22,10 +20,9 @@ counts AS (
 )
 SELECT *, (n_renewed + n_converted) / nullif(n_renewed + n_converted + n_churned, 0) AS renewal_rate FROM counts"""
 
-PARTNER_RETENTION_COHORTS_SQL = f"""WITH {CHAIN_CTES},
-cohort AS (
+PARTNER_RETENTION_COHORTS_SQL = """WITH cohort AS (
     SELECT account_id, date_trunc('month', min(effective_start)) AS cohort_month
-    FROM report WHERE is_net_new GROUP BY account_id HAVING min(effective_start) IS NOT NULL
+    FROM lifecycle_report WHERE is_net_new GROUP BY account_id HAVING min(effective_start) IS NOT NULL
 ),
 month_ends AS (
     SELECT cohort_month, n_accounts, CAST(unnest(range(0, 600)) AS BIGINT) AS months_since
@@ -37,7 +34,7 @@ grid AS (
 retained AS (
     SELECT g.cohort_month, g.months_since, count(DISTINCT c.account_id) AS n
     FROM grid g JOIN cohort c USING (cohort_month)
-    JOIN report r ON r.account_id = c.account_id AND r.effective_start <= g.day AND coalesce(r.contract_end >= g.day, true)
+    JOIN lifecycle_report r ON r.account_id = c.account_id AND r.effective_start <= g.day AND coalesce(r.contract_end >= g.day, true)
     GROUP BY 1, 2
 )
 SELECT CAST(cohort_month AS DATE) AS cohort_month, months_since, n_accounts, coalesce(n, 0) AS n_retained,

@@ -100,12 +100,13 @@ def lifecycle_account_refresh(
     if accounts is None:
         write_table(fresh, store)
         return read_table(spark, store)
-    ids = spark.createDataFrame([(a,) for a in sorted(set(accounts))], "account_id string")
-    rows = fresh.join(ids, "account_id", "left_semi")
+    # A condition on values, not a join, reaches the scans through all windows.
+    asked = F.coalesce(F.col("account_id").isin(sorted(set(accounts))), F.lit(False))
+    rows = fresh.where(F.col("account_id").isin(sorted(set(accounts))))
     if has_table(spark, store):
-        rows = rows.unionByName(read_table(spark, store).join(ids, "account_id", "left_anti"))
-    write_table(rows.select(*fresh.columns), store)
-    return read_table(spark, store).join(ids, "account_id", "left_semi").select(*fresh.columns)
+        rows = rows.unionByName(read_table(spark, store).where(~asked))
+    write_table(rows, store)
+    return read_table(spark, store).where(asked)
 
 
 def lifecycle_report_view(spark: SparkSession, location: str, name: str = "contract_lifecycle_report") -> DataFrame:

@@ -9,8 +9,9 @@ files. The returned DataFrame reads the stored result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contractlens.operators.alerts import SIGHTINGS, contract_loss_alerts, contract_sightings
+from contractlens.operators.alerts import ALERTS, SIGHTINGS, contract_loss_alerts, contract_sightings
 from contractlens.operators.orders import DAILY_COLUMNS
 from contractlens.plans.daily import DailyPlan, days_to_rebuild, refresh_daily_days, restricted
 from contractlens.session import shared_dir
@@ -79,17 +80,34 @@ def stream_daily_current_contract(
 def stream_contract_loss_alerts(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert for each partner contract lost for a churn reason, as contract
     snapshots stream in. Of each batch only first activations and losses are stored;
-    a late day can still bring an alert forward."""
+    a late day can still bring an alert forward.
+
+    Each micro-batch also puts the alerts for contracts that had none before into the
+    outbox, `alert_outbox`, which is what to send."""
     shared_dir(spark)
     root, names = store_root(spark, location, "stream-loss-alerts"), ["crm_contract_hist"]
+    tables = Tables(spark, location)
+
+    def alerts(last: int | None = None) -> DataFrame:
+        return contract_loss_alerts(read_batches(spark, f"{root}/sightings", SIGHTINGS, last=last), tables.account, tables.user)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         write_batch(contract_sightings(batch.select("crm_contract_hist.*")), f"{root}/sightings", batch_id)
+        # A replayed batch finds the alerts of its first attempt again and takes its place.
+        known = read_batches(spark, f"{root}/outbox", ALERTS, last=batch_id - 1).select("contract_id")
+        new = alerts(batch_id).join(known, "contract_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_batch(new, f"{root}/outbox", batch_id)
 
     stream = arrival_stream(spark, location, names, max_files_per_trigger)
     run_to_end(stream, keep, f"{root}/checkpoint", "stream_contract_loss_alerts")
-    tables = Tables(spark, location)
-    return contract_loss_alerts(read_batches(spark, f"{root}/sightings", SIGHTINGS), tables.account, tables.user)
+    return alerts()
+
+
+def alert_outbox(spark: SparkSession, location: str, after_batch: int = -1) -> DataFrame:
+    """The alerts that micro-batches after `after_batch` brought, each contract once for
+    good. A sender keeps the highest `batch_id` it has sent and asks for those after it."""
+    root = store_root(spark, location, "stream-loss-alerts")
+    return read_batches(spark, f"{root}/outbox", ALERTS, first=after_batch + 1)
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -33,15 +33,18 @@ def rows_of_spark(df) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
 
-def rows_of_sql(location: str, sql: str) -> tuple[list[str], Counter]:
+def rows_of_sql(location: str, sql: str, views: dict | None = None) -> tuple[list[str], Counter]:
     con = duck(location)
+    for name, df in (views or {}).items():
+        con.register(name, df.toArrow())
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, Counter(tuple(_norm(v) for v in r) for r in cur.fetchall())
 
 
-def assert_same_rows(df, location: str, sql: str) -> None:
-    cols, expected = rows_of_sql(location, sql)
+def assert_same_rows(df, location: str, sql: str, **views) -> None:
+    """`views` are further tables for the query, as Spark DataFrames."""
+    cols, expected = rows_of_sql(location, sql, views)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = rows_of_spark(df)
     missing = expected - got

@@ -8,6 +8,7 @@ from contractlens.operators import partners as pt
 from contractlens.plans import partners
 from contractlens.plans import partners_sql as psql
 from contractlens.plans.lifecycle import LifecyclePlan
+from contractlens.sources.tables import Tables
 from oracle import assert_same_rows
 
 CASES = {
@@ -24,7 +25,8 @@ CASES = {
 def test_matches_sql(spark, request, name, where):
     location = request.getfixturevalue(where)
     job, statement = CASES[name]
-    assert_same_rows(job(spark, location), location, statement)
+    views = {"lifecycle_report": LifecyclePlan(Tables(spark, location)).report} if "lifecycle_report" in statement else {}
+    assert_same_rows(job(spark, location), location, statement, **views)
 
 
 def snapshot(contract: dict, day: str, **kw) -> dict:

@@ -46,3 +46,15 @@ def test_contract_history_scan_is_pruned(spark, sf001):
 def test_ordered_steps_do_not_multiply_the_scans(spark, sf001):
     assert physical_plan(lifecycle.plan(spark, sf001).report).count("FileScan") <= 30
     assert physical_plan(marts.evergreen_chain_origin(spark, sf001)).count("FileScan") <= 30
+
+
+def test_refreshed_accounts_are_picked_at_the_scans(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        report = lifecycle.plan(spark, sf001).report
+        scans = [line for line in physical_plan(report.where(report.account_id.isin("a", "b"))).split("\n") if "FileScan" in line]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for table, key in (("crm_contract", "accountid"), ("crm_account_hist", "id")):
+        found = [s for s in scans if f"/{table}.parquet" in s]
+        assert found and all(f"In({key}, [a,b])" in s for s in found), found

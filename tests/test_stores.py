@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from contractlens.plans import daily, lifecycle, quality, sinks
-from contractlens.sources.sinks import has_table, read_table, read_view, write_table
+from contractlens.sources.sinks import has_table, read_table, read_view, replace_partitions, write_table
 from contractlens.sources.tables import Tables
 from oracle import rows_of_spark
 
@@ -37,7 +37,7 @@ def test_day_refresh_replaces_only_requested_days(spark, sf001, tmp_path):
     # A made-up stale partition for a day with no snapshots must end up empty.
     empty_day = dt.date(2023, 1, 1)
     stale = full.limit(3).withColumn("snapshot_date", F.lit(empty_day))
-    sinks.replace_partitions(stale.checkpoint(), store, "snapshot_date", [empty_day])
+    replace_partitions(stale.checkpoint(), store, "snapshot_date", [empty_day])
     days = [dt.date(2022, 2, 13), dt.date(2022, 2, 15), empty_day]
     got = sinks.daily_report_day_refresh(spark, sf001, days=days, store=store)
     want = full.where(F.col("snapshot_date").isin(days))
@@ -76,7 +76,7 @@ def test_reports_are_stored_and_rewritten(spark, odd, tmp_path):
     full = daily.daily_current_contract_report(spark, odd, store=store)
     rows = rows_of_spark(full)
     other_day = dt.date(2023, 1, 1)  # A made-up day that the report does not produce.
-    sinks.replace_partitions(full.limit(2).withColumn("snapshot_date", F.lit(other_day)).checkpoint(), store, "snapshot_date", [other_day])
+    replace_partitions(full.limit(2).withColumn("snapshot_date", F.lit(other_day)).checkpoint(), store, "snapshot_date", [other_day])
     assert rows_of_spark(daily.daily_current_contract_report(spark, odd, store=store)) == rows
     assert spark.read.parquet(store).where(F.col("snapshot_date") == other_day).count() == 2
     quarantine = quality.malformed_date_quarantine(spark, odd, store=str(tmp_path / "dates"))

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 import pytest
+from pyspark.sql import functions as F
 
 from contractlens.plans import daily, streams
 from contractlens.plans.partners_sql import CONTRACT_LOSS_ALERTS_SQL
@@ -99,3 +100,27 @@ def test_loss_alerts_in_any_order_of_arrival(spark, request, source, tmp_path):
         shutil.rmtree(tmp_path / "whole" / f"{table}.parquet")
         pq.write_table(merged, tmp_path / "whole" / f"{table}.parquet")
     assert got == rows_of_sql(str(tmp_path / "whole"), CONTRACT_LOSS_ALERTS_SQL)[1]
+
+    # Batch by batch, each lost contract was put into the outbox once; a restart adds none.
+    lost = {row[0] for row in got}
+    for _ in range(2):
+        outbox = streams.alert_outbox(spark, where).collect()
+        assert len(outbox) == len(lost) and {r.contract_id for r in outbox} == lost
+        assert streams.alert_outbox(spark, where, after_batch=max((r.batch_id for r in outbox), default=0)).count() == 0
+        streams.stream_contract_loss_alerts(spark, where)
+
+
+def test_a_replayed_batch_repeats_no_alert(spark, sf001, monkeypatch):
+    """The stream is made up to stop after it stored a batch, before it noted that."""
+    work = {}
+    monkeypatch.setattr(streams, "run_to_end", lambda stream, keep, *_: work.update(keep=keep))
+    monkeypatch.setattr(streams, "arrival_stream", lambda *_: None)
+    monkeypatch.setattr(streams, "store_root", lambda *_: f"{streams.shared_dir(spark)}/replayed")
+    streams.stream_contract_loss_alerts(spark, sf001)
+    snapshots = streams.Tables(spark, sf001).raw("crm_contract_hist")
+    batch = snapshots.select(F.struct("*").alias("crm_contract_hist"))
+    early = F.col("crm_contract_hist.snapshot_ts") < "2022-03-01"
+    for number, rows in ((0, batch.where(early)), (1, batch.where(~early)), (1, batch.where(~early))):
+        work["keep"](rows, number)
+    outbox = [r.contract_id for r in streams.alert_outbox(spark, sf001).collect()]
+    assert 0 < len(outbox) == len(set(outbox)) == len(rows_of_sql(sf001, CONTRACT_LOSS_ALERTS_SQL)[1])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from contractlens.plans import history, marts, quality
+from contractlens.plans import history, lifecycle, marts, quality
 from contractlens.plans import history_sql as hsql
 from contractlens.plans import lifecycle_sql as lsql
 from contractlens.plans import marts_sql as msql
@@ -33,6 +33,7 @@ CASES = {
     "load_clock_skew": (history.load_clock_skew, hsql.LOAD_CLOCK_SKEW_SQL),
     "snapshot_day_gaps": (history.snapshot_day_gaps, hsql.SNAPSHOT_DAY_GAPS_SQL),
     "snapshot_key_audit": (history.snapshot_key_audit, hsql.SNAPSHOT_KEY_AUDIT_SQL),
+    "first_activated_order": (lifecycle.first_activated_order, lsql.FIRST_ACTIVATED_ORDER_SQL),
     "apply_overrides": (quality.apply_overrides, lsql.APPLY_OVERRIDES_SQL),
     "malformed_date_quarantine": (quality.malformed_date_quarantine, qsql.MALFORMED_DATE_QUARANTINE_SQL),
     "blank_null_profile": (quality.blank_null_profile, qsql.BLANK_NULL_PROFILE_SQL),
@@ -46,9 +47,16 @@ CASES = {
 }
 
 
+def lifecycle_rows(spark, location):
+    """What summaries of the lifecycle report start from."""
+    plan = lifecycle.plan(spark, location)
+    return {"lifecycle_report": plan.report, "labelled_rows": plan.labelled, "sequenced_rows": plan.sequenced}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 def test_matches_sql(spark, request, name, where):
     location = request.getfixturevalue(where)
     job, statement = CASES[name]
-    assert_same_rows(job(spark, location), location, statement)
+    views = {name: rows for name, rows in lifecycle_rows(spark, location).items() if name in statement}
+    assert_same_rows(job(spark, location), location, statement, **views)
