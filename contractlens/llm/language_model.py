@@ -86,7 +86,8 @@ def count_tokens_in_corpus(docs: DataFrame, learned: Column, *, id_col: str, tex
     text = F.col(text_col).cast("binary")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = 1 + size // block_bytes
-    edges = (np.arange(1, blocks, dtype=np.float64) * (2.0**64 / blocks)).astype(np.uint64)
+    ranges = 1 + blocks // 3  # A range then takes about as much memory as a block.
+    edges = (np.arange(1, ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64)
     block = F.pmod(F.xxhash64(F.col(id_col), text), F.lit(blocks)).alias("block")
     texts = docs.select(block, F.col(id_col).alias("id"), text.alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
 
@@ -99,7 +100,7 @@ def count_tokens_in_corpus(docs: DataFrame, learned: Column, *, id_col: str, tex
             cuts = np.searchsorted(distinct, edges)
             gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(distinct, cuts)]
             parts += zip(map(to_planes, gaps), map(to_planes, np.split(times, cuts)))
-        places = [np.full(len(parts), table["block"][0].as_py()), *np.divmod(np.arange(len(parts)), blocks)]
+        places = [np.full(len(parts), table["block"][0].as_py()), *np.divmod(np.arange(len(parts)), ranges)]
         return pa.table([*map(pa.array, places), *map(pa.array, zip(*parts))], ["block", "order", "range", "grams", "times"])
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -117,12 +118,12 @@ def count_tokens_in_corpus(docs: DataFrame, learned: Column, *, id_col: str, tex
         totals, own = [], []
         for k, column in enumerate(grams):
             _, at = np.unique(column, return_inverse=True)
-            part = answers["totals"].slice(k * blocks, blocks).to_pylist()
+            part = answers["totals"].slice(k * ranges, ranges).to_pylist()
             totals.append(np.concatenate([from_planes(planes) for planes in part])[at])
             own.append(_own_counts(at, sizes))
         ends = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
         lists = [pa.ListArray.from_arrays(ends, pa.array(column)) for column in totals + own]
-        whole = [pa.array(np.full(table.num_rows, answers[c].slice(0, blocks).to_numpy().sum())) for c in ("tokens", "words")]
+        whole = [pa.array(np.full(table.num_rows, answers[c].slice(0, ranges).to_numpy().sum())) for c in ("tokens", "words")]
         return pa.table([table["id"], table["learned"], *lists, *whole], ["id", "learned", *names, "tokens", "words"])
 
     names = [f"{kind}_{k}" for kind in ("all", "own") for k in range(1, order + 1)]
@@ -156,19 +157,31 @@ def estimates(batch: pa.RecordBatch, order: int, deleted: bool) -> tuple[np.ndar
     return np.frexp(context.astype(float))[1], np.array(found)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], tokens: int = 300_000) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of about `tokens` tokens, whatever the size of a batch."""
+    for batch in batches:
+        part = np.cumsum(batch.column("all_1").value_lengths().to_numpy()) // tokens
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+        for first, end in zip(edges[:-1], edges[1:]):
+            yield batch.slice(first, end - first)
+
+
 def learn_weights(counted: DataFrame, order: int, rounds: int = 100) -> np.ndarray:
     """The weights of the estimates, a row for each bucket, by expectation-maximisation
     over the learned documents, each predicted from all others."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                cell, found = estimates(batch, order, deleted=True)
-                cell = cell.astype(np.int64)
-                for estimate in found[:-1]:
-                    level = np.rint(-STEPS_PER_OCTAVE * np.log2(np.maximum(estimate, 1e-300)))
-                    cell = cell << LEVEL_BITS | np.minimum(level, NEVER).astype(np.int64)
-                yield pa.record_batch([pa.array(a) for a in np.unique(cell, return_counts=True)], ["cell", "n"])
+        cells, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for part in _parts(batches):
+            cell, found = estimates(part, order, deleted=True)
+            cell = cell.astype(np.int64)
+            for estimate in found[:-1]:
+                level = np.rint(-STEPS_PER_OCTAVE * np.log2(np.maximum(estimate, 1e-300)))
+                cell = cell << LEVEL_BITS | np.minimum(level, NEVER).astype(np.int64)
+            new, often = np.unique(cell, return_counts=True)
+            cells, at = np.unique(np.append(cells, new), return_inverse=True)
+            times = np.bincount(at, weights=np.append(times, often), minlength=len(cells)).astype(np.int64)
+        yield pa.record_batch([pa.array(cells), pa.array(times)], ["cell", "n"])
 
     cells = counted.where("learned").mapInArrow(sum_up, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
     words = counted.agg(F.max("words")).first()[0] or 0
@@ -192,7 +205,7 @@ def learn_weights(counted: DataFrame, order: int, rounds: int = 100) -> np.ndarr
 
 
 def score_texts(
-    docs: DataFrame, learned: Column, *, id_col: str = "doc_id", text_col: str = "text", order: int = 2, block_bytes: int = 8_000_000
+    docs: DataFrame, learned: Column, *, id_col: str = "doc_id", text_col: str = "text", order: int = 2, block_bytes: int = 4_000_000
 ) -> DataFrame:
     """One row per document: its id, `learned`, `n_tokens` with the end, `n_known` of
     them seen in learned documents, `train_tokens` in all of those, `base_score`, the
@@ -203,9 +216,7 @@ def score_texts(
     weights = docs.sparkSession.sparkContext.broadcast(learn_weights(counted, order))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _parts(batches):
             bucket, found = estimates(batch, order, deleted=False)
             sizes = batch.column("all_1").value_lengths().to_numpy()
             single, first = batch.column("all_1").flatten().to_numpy(), np.cumsum(sizes) - sizes
