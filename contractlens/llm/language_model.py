@@ -28,7 +28,7 @@ learn from every probability is 1."""
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -79,10 +79,16 @@ def _own_counts(number: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return times[at]
 
 
-def count_tokens_in_corpus(docs: DataFrame, learned: Column, *, id_col: str, text_col: str, order: int, block_bytes: int) -> DataFrame:
+def count_tokens_in_corpus(
+    docs: DataFrame, learned: Column, *, id_col: str, text_col: str, order: int, block_bytes: int,
+    then: Callable[[pa.Table], pa.Table] | None = None, then_schema: str = "",
+) -> DataFrame:
     """One row per document: `id`, `learned`, and for each of its tokens and order `k`
     how often the n-gram occurs in all learned documents (`all_k`) and in this one
-    (`own_k`); `tokens` and `words` are the corpus' tokens and distinct ones."""
+    (`own_k`); `tokens` and `words` are the corpus' tokens and distinct ones.
+
+    `then` turns a block's rows into others right away, so that the counts, which take
+    much more room than the texts, are never handed on."""
     text = F.col(text_col).cast("binary")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = 1 + size // block_bytes
@@ -124,12 +130,14 @@ def count_tokens_in_corpus(docs: DataFrame, learned: Column, *, id_col: str, tex
         ends = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
         lists = [pa.ListArray.from_arrays(ends, pa.array(column)) for column in totals + own]
         whole = [pa.array(np.full(table.num_rows, answers[c].slice(0, ranges).to_numpy().sum())) for c in ("tokens", "words")]
-        return pa.table([table["id"], table["learned"], *lists, *whole], ["id", "learned", *names, "tokens", "words"])
+        found = pa.table([table["id"], table["learned"], *lists, *whole], ["id", "learned", *names, "tokens", "words"])
+        return then(found) if then else found
 
     names = [f"{kind}_{k}" for kind in ("all", "own") for k in range(1, order + 1)]
     listed = texts.groupBy("block").applyInArrow(list_grams, "block long, order long, range long, grams binary, times binary")
     totals = listed.groupBy("order", "range").applyInArrow(add_up, "block long, order long, range long, totals binary, tokens long, words long")
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, learned boolean, {''.join(f'{n} array<long>, ' for n in names)}tokens long, words long"
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"id {kind}, " + (then_schema or f"learned boolean, {''.join(f'{n} array<long>, ' for n in names)}tokens long, words long")
     return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(look_up, schema)
 
 
@@ -157,34 +165,51 @@ def estimates(batch: pa.RecordBatch, order: int, deleted: bool) -> tuple[np.ndar
     return np.frexp(context.astype(float))[1], np.array(found)
 
 
-def _parts(batches: Iterator[pa.RecordBatch], tokens: int = 300_000) -> Iterator[pa.RecordBatch]:
-    """The rows in parts of about `tokens` tokens, whatever the size of a batch."""
-    for batch in batches:
-        part = np.cumsum(batch.column("all_1").value_lengths().to_numpy()) // tokens
-        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
-        for first, end in zip(edges[:-1], edges[1:]):
-            yield batch.slice(first, end - first)
-
-
-def learn_weights(counted: DataFrame, order: int, rounds: int = 100) -> np.ndarray:
+def estimated_texts(docs: DataFrame, learned: Column, *, id_col: str, text_col: str, order: int, block_bytes: int) -> DataFrame:
+    """One row per document with all but the model's score, for which `bucket` and
+    `estimate_1`, ... hold each token's context and estimates. `cells` and `times` sum up
+    the learned documents of a block, each predicted from all others, in its first row."""
+    names = [f"estimate_{i}" for i in range(1, order + 1)]
+
+    def prepare(table: pa.Table) -> pa.Table:
+        batch = table.combine_chunks().to_batches()[0]
+        sizes, single = batch.column("all_1").value_lengths().to_numpy().astype(np.int64), batch.column("all_1").flatten().to_numpy()
+        tokens, words = (batch.column(c).to_numpy() for c in ("tokens", "words"))
+        first, ends = np.cumsum(sizes) - sizes, pa.array(np.cumsum([0, *sizes]).astype(np.int32))
+        base = np.log10((single + 0.1) / np.repeat(tokens + 0.1 * (words + 1), sizes))
+        bucket, found = estimates(batch, order, deleted=False)
+        lists = [pa.ListArray.from_arrays(ends, pa.array(a)) for a in (bucket.astype(np.int8), *found[:-1].astype(np.float32))]
+        known = np.add.reduceat((single > 0).astype(np.int64), first)
+        cells = [[part.tolist()] + [[]] * (len(sizes) - 1) for part in _cells(batch.filter(batch.column("learned")), order)]
+        columns = [batch.column("id"), batch.column("learned"), *map(pa.array, (sizes, known, tokens, words, np.add.reduceat(base, first))), *lists]
+        return pa.table([*columns, *(pa.array(c, pa.list_(pa.int64())) for c in cells)],
+                        ["id", "learned", "n_tokens", "n_known", "tokens", "words", "base_score", "bucket", *names, "cells", "times"])
+
+    schema = "learned boolean, n_tokens long, n_known long, tokens long, words long, base_score double, bucket array<tinyint>, "
+    schema += "".join(f"{n} array<float>, " for n in names) + "cells array<long>, times array<long>"
+    return count_tokens_in_corpus(
+        docs, learned, id_col=id_col, text_col=text_col, order=order, block_bytes=block_bytes, then=prepare, then_schema=schema
+    )
+
+
+def _cells(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens by bucket and rounded estimates, and how many fall together."""
+    if not batch.num_rows:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    cell, found = estimates(batch, order, deleted=True)
+    cell = cell.astype(np.int64)
+    for estimate in found[:-1]:
+        level = np.rint(-STEPS_PER_OCTAVE * np.log2(np.maximum(estimate, 1e-300)))
+        cell = cell << LEVEL_BITS | np.minimum(level, NEVER).astype(np.int64)
+    return np.unique(cell, return_counts=True)
+
+
+def learn_weights(estimated: DataFrame, order: int, rounds: int = 100) -> np.ndarray:
     """The weights of the estimates, a row for each bucket, by expectation-maximisation
     over the learned documents, each predicted from all others."""
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for part in _parts(batches):
-            cell, found = estimates(part, order, deleted=True)
-            cell = cell.astype(np.int64)
-            for estimate in found[:-1]:
-                level = np.rint(-STEPS_PER_OCTAVE * np.log2(np.maximum(estimate, 1e-300)))
-                cell = cell << LEVEL_BITS | np.minimum(level, NEVER).astype(np.int64)
-            new, often = np.unique(cell, return_counts=True)
-            cells, at = np.unique(np.append(cells, new), return_inverse=True)
-            times = np.bincount(at, weights=np.append(times, often), minlength=len(cells)).astype(np.int64)
-        yield pa.record_batch([pa.array(cells), pa.array(times)], ["cell", "n"])
-
-    cells = counted.where("learned").mapInArrow(sum_up, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
-    words = counted.agg(F.max("words")).first()[0] or 0
+    pairs = estimated.select(F.explode(F.arrays_zip("cells", "times")).alias("pair"))
+    cells = pairs.groupBy(F.col("pair.cells").alias("cell")).agg(F.sum("pair.times").alias("n")).collect()
+    words = estimated.agg(F.max("words")).first()[0] or 0
     cell, n = (np.array([r[c] for r in cells], np.int64) for c in ("cell", "n"))
     found = []
     for _ in range(order):
@@ -211,23 +236,23 @@ def score_texts(
     them seen in learned documents, `train_tokens` in all of those, `base_score`, the
     log10 probability by word counts with 0.1 added, and `score`, by the model. `learned`
     tells which documents are learned from."""
-    counted = count_tokens_in_corpus(docs, learned, id_col=id_col, text_col=text_col, order=order, block_bytes=block_bytes)
-    counted = stored(counted, compression="zstd")
-    weights = docs.sparkSession.sparkContext.broadcast(learn_weights(counted, order))
+    estimated = estimated_texts(docs, learned, id_col=id_col, text_col=text_col, order=order, block_bytes=block_bytes)
+    estimated = stored(estimated, compression="zstd")
+    weights = docs.sparkSession.sparkContext.broadcast(learn_weights(estimated, order))
+    told = ["learned", "n_tokens", "n_known", "tokens", "base_score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            bucket, found = estimates(batch, order, deleted=False)
-            sizes = batch.column("all_1").value_lengths().to_numpy()
-            single, first = batch.column("all_1").flatten().to_numpy(), np.cumsum(sizes) - sizes
-            tokens, words = (batch.column(c).to_numpy() for c in ("tokens", "words"))
-            likely = np.log10((weights.value[bucket].T * found).sum(axis=0))
-            base = np.log10((single + 0.1) / np.repeat(tokens + 0.1 * (words + 1), sizes))
-            columns = [sizes.astype(np.int64), np.add.reduceat((single > 0).astype(np.int64), first), tokens,
-                       np.add.reduceat(base, first), np.add.reduceat(likely, first)]
-            yield pa.record_batch([batch.column("id"), batch.column("learned"), *map(pa.array, columns)],
-                                  [id_col, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for batch in batches:
+            if batch.num_rows:
+                sizes = batch.column("n_tokens").to_numpy()
+                mix = weights.value[batch.column("bucket").flatten().to_numpy()]
+                likely = mix[:, -1] / np.repeat(batch.column("words").to_numpy() + 1, sizes)
+                for i in range(order):
+                    likely += mix[:, i] * batch.column(f"estimate_{i + 1}").flatten().to_numpy()
+                scores = np.add.reduceat(np.log10(likely), np.cumsum(sizes) - sizes)
+                yield pa.record_batch([batch.column("id"), *map(batch.column, told), pa.array(scores)],
+                                      [id_col, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return counted.mapInArrow(score, schema)
+    return estimated.drop("cells", "times").mapInArrow(score, schema)

@@ -184,8 +184,8 @@ def test_model_gains_from_the_word_before(spark):
     held_out = [r for r in language_model.score_texts(docs, learned).collect() if not r.learned]
     assert len(held_out) == 80 and sum(r.score for r in held_out) > 0.75 * sum(r.base_score for r in held_out)
 
-    counted = language_model.count_tokens_in_corpus(docs, learned, id_col="doc_id", text_col="text", order=2, block_bytes=5_000)
-    weights = language_model.learn_weights(counted, 2)
+    estimated = language_model.estimated_texts(docs, learned, id_col="doc_id", text_col="text", order=2, block_bytes=5_000)
+    weights = language_model.learn_weights(estimated, 2)
     assert weights.sum(axis=1) == pytest.approx(1)
     assert weights[10, 0] > 0.8  # Contexts seen 512 times or more: the word before tells most.
 
