@@ -166,32 +166,39 @@ def estimates(batch: pa.RecordBatch, order: int, deleted: bool) -> tuple[np.ndar
 
 
 def estimated_texts(docs: DataFrame, learned: Column, *, id_col: str, text_col: str, order: int, block_bytes: int) -> DataFrame:
-    """One row per document with all but the model's score, for which `bucket` and
-    `estimate_1`, ... hold each token's context and estimates. `cells` and `times` sum up
-    the learned documents of a block, each predicted from all others, in its first row."""
-    names = [f"estimate_{i}" for i in range(1, order + 1)]
+    """One row per document with all but the model's score, and `all_k` to work it out.
+    `cells` and `times` sum up the learned documents of a block, each predicted from all
+    others, in its first row."""
+    names = [f"all_{k}" for k in range(1, order + 1)]
 
     def prepare(table: pa.Table) -> pa.Table:
         batch = table.combine_chunks().to_batches()[0]
         sizes, single = batch.column("all_1").value_lengths().to_numpy().astype(np.int64), batch.column("all_1").flatten().to_numpy()
         tokens, words = (batch.column(c).to_numpy() for c in ("tokens", "words"))
-        first, ends = np.cumsum(sizes) - sizes, pa.array(np.cumsum([0, *sizes]).astype(np.int32))
+        first = np.cumsum(sizes) - sizes
         base = np.log10((single + 0.1) / np.repeat(tokens + 0.1 * (words + 1), sizes))
-        bucket, found = estimates(batch, order, deleted=False)
-        lists = [pa.ListArray.from_arrays(ends, pa.array(a)) for a in (bucket.astype(np.int8), *found[:-1].astype(np.float32))]
         known = np.add.reduceat((single > 0).astype(np.int64), first)
         cells = [[part.tolist()] + [[]] * (len(sizes) - 1) for part in _cells(batch.filter(batch.column("learned")), order)]
-        columns = [batch.column("id"), batch.column("learned"), *map(pa.array, (sizes, known, tokens, words, np.add.reduceat(base, first))), *lists]
+        columns = [batch.column("id"), batch.column("learned"), *map(pa.array, (sizes, known, tokens, words, np.add.reduceat(base, first))), *map(batch.column, names)]
         return pa.table([*columns, *(pa.array(c, pa.list_(pa.int64())) for c in cells)],
-                        ["id", "learned", "n_tokens", "n_known", "tokens", "words", "base_score", "bucket", *names, "cells", "times"])
+                        ["id", "learned", "n_tokens", "n_known", "tokens", "words", "base_score", *names, "cells", "times"])
 
-    schema = "learned boolean, n_tokens long, n_known long, tokens long, words long, base_score double, bucket array<tinyint>, "
-    schema += "".join(f"{n} array<float>, " for n in names) + "cells array<long>, times array<long>"
+    schema = "learned boolean, n_tokens long, n_known long, tokens long, words long, base_score double, "
+    schema += "".join(f"{n} array<long>, " for n in names) + "cells array<long>, times array<long>"
     return count_tokens_in_corpus(
         docs, learned, id_col=id_col, text_col=text_col, order=order, block_bytes=block_bytes, then=prepare, then_schema=schema
     )
 
 
+def _parts(batches: Iterator[pa.RecordBatch], tokens: int = 300_000) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of about `tokens` tokens, whatever the size of a batch."""
+    for batch in batches:
+        part = np.cumsum(batch.column("n_tokens").to_numpy()) // tokens
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+        for first, end in zip(edges[:-1], edges[1:]):
+            yield batch.slice(first, end - first)
+
+
 def _cells(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens by bucket and rounded estimates, and how many fall together."""
     if not batch.num_rows:
@@ -242,16 +249,13 @@ def score_texts(
     told = ["learned", "n_tokens", "n_known", "tokens", "base_score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                sizes = batch.column("n_tokens").to_numpy()
-                mix = weights.value[batch.column("bucket").flatten().to_numpy()]
-                likely = mix[:, -1] / np.repeat(batch.column("words").to_numpy() + 1, sizes)
-                for i in range(order):
-                    likely += mix[:, i] * batch.column(f"estimate_{i + 1}").flatten().to_numpy()
-                scores = np.add.reduceat(np.log10(likely), np.cumsum(sizes) - sizes)
-                yield pa.record_batch([batch.column("id"), *map(batch.column, told), pa.array(scores)],
-                                      [id_col, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for part in _parts(batches):
+            sizes = part.column("n_tokens").to_numpy()
+            bucket, found = estimates(part, order, deleted=False)
+            likely = np.log10((weights.value[bucket].T * found).sum(axis=0))
+            scores = np.add.reduceat(likely, np.cumsum(sizes) - sizes)
+            yield pa.record_batch([part.column("id"), *map(part.column, told), pa.array(scores)],
+                                  [id_col, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
