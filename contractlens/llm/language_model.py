@@ -22,8 +22,9 @@ row a block. The answers number blocks times ranges, as the pieces of any shuffl
 `block_bytes` should grow with the executors' memory.
 
 Defined cases: null and empty texts consist of their end; repeated rows are scored
-alike and learned from each; an n-gram is known by a 64-bit hash; without documents to
-learn from every probability is 1."""
+alike and learned from each; without documents to learn from every probability is 1. A
+word is known by a 64-bit hash, a longer n-gram by one of 56 bits: it costs a byte less
+to send, and of a million million n-grams one in 70,000 shares its count with another."""
 
 from __future__ import annotations
 
@@ -39,6 +40,7 @@ from pyspark.sql import functions as F
 from contractlens.llm.storage import stored
 
 END = b" "
+WORD_BITS, GRAM_BITS = 64, 56
 STEPS_PER_OCTAVE, LEVEL_BITS = 8, 10
 NEVER = (1 << LEVEL_BITS) - 1
 
@@ -68,7 +70,8 @@ def gram_hashes(texts: list[bytes | None], order: int) -> tuple[np.ndarray, list
         before = np.roll(found[-1], 1)
         before[first] = 1
         mixed = (before ^ before >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + word
-        found.append((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9))
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(mixed >> np.uint64(WORD_BITS - GRAM_BITS))
     return sizes, found
 
 
@@ -93,17 +96,17 @@ def count_tokens_in_corpus(
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = 1 + size // block_bytes
     ranges = 1 + blocks // 3  # A range then takes about as much memory as a block.
-    edges = (np.arange(1, ranges, dtype=np.float64) * (2.0**64 / ranges)).astype(np.uint64)
+    word_edges, gram_edges = ((np.arange(1, ranges) * (2.0**bits / ranges)).astype(np.uint64) for bits in (WORD_BITS, GRAM_BITS))
     block = F.pmod(F.xxhash64(F.col(id_col), text), F.lit(blocks)).alias("block")
     texts = docs.select(block, F.col(id_col).alias("id"), text.alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
 
     def list_grams(table: pa.Table) -> pa.Table:
         sizes, grams = gram_hashes(table["text"].to_pylist(), order)
         seen, parts = np.repeat(table["learned"].to_numpy(), sizes), []
-        for column in grams:
+        for k, column in enumerate(grams):
             distinct, at = np.unique(column, return_inverse=True)
             times = np.bincount(at, weights=seen, minlength=len(distinct)).astype(np.int64)
-            cuts = np.searchsorted(distinct, edges)
+            cuts = np.searchsorted(distinct, gram_edges if k else word_edges)
             gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(distinct, cuts)]
             parts += zip(map(to_planes, gaps), map(to_planes, np.split(times, cuts)))
         places = [np.full(len(parts), table["block"][0].as_py()), *np.divmod(np.arange(len(parts)), ranges)]
