@@ -150,7 +150,7 @@ def estimates(batch: pa.RecordBatch, order: int, deleted: bool) -> tuple[np.ndar
     words."""
 
     def counts(k: int) -> np.ndarray:
-        found = batch.column(f"all_{k}").flatten().to_numpy()
+        found = batch.column(f"all_{k}").flatten().to_numpy().astype(float)
         return found - batch.column(f"own_{k}").flatten().to_numpy() if deleted else found
 
     sizes = batch.column("all_1").value_lengths().to_numpy()
@@ -165,11 +165,12 @@ def estimates(batch: pa.RecordBatch, order: int, deleted: bool) -> tuple[np.ndar
         context = np.roll(counts(k - 1), 1)
         context[ends - sizes + 1] = texts
         found.insert(0, counts(k) / np.maximum(context, 1))
-    return np.frexp(context.astype(float))[1], np.array(found)
+    return np.frexp(context)[1], np.array(found)
 
 
 def estimated_texts(docs: DataFrame, learned: Column, *, id_col: str, text_col: str, order: int, block_bytes: int) -> DataFrame:
-    """One row per document with all but the model's score, and `all_k` to work it out.
+    """One row per document with all but the model's score, and `all_k` to work it out,
+    in single precision: exact up to 16 million, then to seven digits, in half the room.
     `cells` and `times` sum up the learned documents of a block, each predicted from all
     others, in its first row."""
     names = [f"all_{k}" for k in range(1, order + 1)]
@@ -182,12 +183,13 @@ def estimated_texts(docs: DataFrame, learned: Column, *, id_col: str, text_col:
         base = np.log10((single + 0.1) / np.repeat(tokens + 0.1 * (words + 1), sizes))
         known = np.add.reduceat((single > 0).astype(np.int64), first)
         cells = [[part.tolist()] + [[]] * (len(sizes) - 1) for part in _cells(batch.filter(batch.column("learned")), order)]
-        columns = [batch.column("id"), batch.column("learned"), *map(pa.array, (sizes, known, tokens, words, np.add.reduceat(base, first))), *map(batch.column, names)]
-        return pa.table([*columns, *(pa.array(c, pa.list_(pa.int64())) for c in cells)],
+        columns = [batch.column("id"), batch.column("learned"), *map(pa.array, (sizes, known, tokens, words, np.add.reduceat(base, first)))]
+        counts = [batch.column(n).cast(pa.list_(pa.float32()), safe=False) for n in names]
+        return pa.table([*columns, *counts, *(pa.array(c, pa.list_(pa.int64())) for c in cells)],
                         ["id", "learned", "n_tokens", "n_known", "tokens", "words", "base_score", *names, "cells", "times"])
 
     schema = "learned boolean, n_tokens long, n_known long, tokens long, words long, base_score double, "
-    schema += "".join(f"{n} array<long>, " for n in names) + "cells array<long>, times array<long>"
+    schema += "".join(f"{n} array<float>, " for n in names) + "cells array<long>, times array<long>"
     return count_tokens_in_corpus(
         docs, learned, id_col=id_col, text_col=text_col, order=order, block_bytes=block_bytes, then=prepare, then_schema=schema
     )
