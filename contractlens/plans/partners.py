@@ -68,8 +68,10 @@ def report_mismatch_reasons(spark: SparkSession, location: str) -> DataFrame:
 def mismatch_reasons(tables: Tables, day: dt.date) -> DataFrame:
     cut = restricted(tables, days_to_rebuild(tables, [day]), [day])
     life, current = lifecycle.LifecyclePlan(tables), daily.DailyPlan(cut)
-    # The steps below ask for these few accounts again and again, the reports behind them only once.
     shared_dir(tables.spark)
+    # The report and the steps below read the same sequenced rows, worked out once.
+    life.__dict__["sequenced"] = life.sequenced.checkpoint()
+    # The steps ask for these few accounts again and again.
     accounts = pt.active_in_one_report(life.report, current.report, day).checkpoint()
     active, today = F.col("status") == DEFAULT_RULES.active_status, F.col("snapshot_date") == F.lit(day)
 

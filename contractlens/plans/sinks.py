@@ -21,9 +21,12 @@ from contractlens.plans.daily import DailyPlan, forget_days, refresh_daily_days,
 from contractlens.plans.lifecycle import LifecyclePlan
 from contractlens.session import shared_dir
 from contractlens.sources import schemas
-from contractlens.sources.sinks import has_table, publish_view, read_partitions, read_table, read_view, store_root, write_table
+from contractlens.sources.sinks import (
+    bucketed_table, has_table, publish_view, read_partitions, read_table, read_view, store_root, write_table,
+)
 from contractlens.sources.tables import Tables, table_path
 
+
 def ingest_history(history: DataFrame) -> DataFrame:
     """The distinct rows of a history table with both clock days, laid out
     by range of (snapshot day, id): identical rows meet in one task, the
@@ -67,6 +70,21 @@ def history_partition_ingest(spark: SparkSession, location: str, target: str | N
     return result
 
 
+def histories_by_account(spark: SparkSession, location: str, buckets: int, store: str | None = None) -> Tables:
+    """Stores the contract and account histories in buckets of (account, snapshot day)
+    and returns the tables with these in place of the original ones. Every later join of
+    the two on the same day reads matching buckets and shuffles neither, so one shuffle
+    here serves all reports. An account with many contracts is spread over its days.
+
+    `buckets` should leave each at a few hundred megabytes. The tables are as of this
+    run; run it again after new snapshots have arrived."""
+    store = store or store_root(spark, location, "by-account")
+    tables = Tables(spark, location)
+    for name, account in (("contract_hist", "accountid"), ("account_hist", "id")):
+        tables.__dict__[name] = bucketed_table(tables.history(f"crm_{name}"), f"{store}/{name}", buckets, account, "snapshot_date")
+    return tables
+
+
 def daily_report_day_refresh(
     spark: SparkSession,
     location: str,

@@ -55,6 +55,18 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> None:
     df.write.partitionBy(*partition_by).parquet(f"{path}/version={number:08d}")
 
 
+def bucketed_table(df: DataFrame, path: str, buckets: int, *keys: str) -> DataFrame:
+    """Writes a whole result as the newest version of the table at `path`, in buckets of
+    `keys`, and returns it as stored. Spark knows buckets only of tables in its catalog,
+    so the version is entered there, under a name made from its path."""
+    version = f"{path}/version={max(_versions(df.sparkSession, path), default=0) + 1:08d}"
+    name = f"bucketed_{hashlib.sha1(version.encode()).hexdigest()[:16]}"
+    # Dealt out as the buckets are, each is written by one task as one file.
+    dealt = df.repartition(buckets, *keys)
+    dealt.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys).option("path", version).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     return bool(_versions(spark, path, "/_SUCCESS"))
 

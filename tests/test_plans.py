@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import pytest
 
-from contractlens.plans import daily, lifecycle, marts
+from contractlens.operators import daily as steps
+from contractlens.plans import daily, lifecycle, marts, sinks
+from oracle import rows_of_spark
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -58,3 +60,19 @@ def test_refreshed_accounts_are_picked_at_the_scans(spark, sf001):
     for table, key in (("crm_contract", "accountid"), ("crm_account_hist", "id")):
         found = [s for s in scans if f"/{table}.parquet" in s]
         assert found and all(f"In({key}, [a,b])" in s for s in found), found
+
+
+def test_bucketed_histories_join_without_a_shuffle(spark, odd, tmp_path):
+    plain = rows_of_spark(daily.align_snapshots(spark, odd)), rows_of_spark(daily.resolve_billing_type(spark, odd))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # Small tables must be joined as large ones are.
+    try:
+        for _ in range(2):  # A second run stores a new version.
+            t = sinks.histories_by_account(spark, odd, buckets=4, store=str(tmp_path))
+            billing = steps.resolve_billing_type(t.contract_hist, t.account_hist)
+            plan = physical_plan(billing)
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+            aligned = steps.align_snapshots(t.contract_hist, t.account_hist, t.user_hist)
+            assert (rows_of_spark(aligned), rows_of_spark(billing)) == plain
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
