@@ -30,7 +30,7 @@ def _empty_schema() -> str:
 def stream_snapshot_dedupe(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Contract snapshots as they stream in, each distinct row kept once."""
     shared_dir(spark)
-    root, names = store_root(spark, location, "stream-snapshot-dedupe"), ["crm_contract_hist"]
+    root, names = store_root(spark, location, "stream-distinct-snapshots"), ["crm_contract_hist"]
     arrivals = Arrivals(spark, f"{root}/arrivals", names)
     stream = arrival_stream(spark, location, names, max_files_per_trigger)
     run_to_end(stream, arrivals.add_new, f"{root}/checkpoint", "stream_snapshot_dedupe")
@@ -41,7 +41,7 @@ def stream_pending_orders(spark: SparkSession, location: str, max_files_per_trig
     """The pending-order rows of the daily report, kept current as order,
     deal, account and user snapshots stream in."""
     shared_dir(spark)
-    root = store_root(spark, location, "stream-pending-orders")
+    root = store_root(spark, location, "stream-pending-order-rows")
     arrivals, report = Arrivals(spark, f"{root}/arrivals", PENDING_SOURCES), f"{root}/pending"
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +64,7 @@ def stream_daily_current_contract(
     late partner rows are therefore never lost, and earlier results for the
     rebuilt days are replaced."""
     shared_dir(spark)
-    root, names = store_root(spark, location, "stream-daily-report"), list(schemas.HISTORY_TABLES)
+    root, names = store_root(spark, location, "stream-daily-contracts"), list(schemas.HISTORY_TABLES)
     arrivals, report = Arrivals(spark, f"{root}/arrivals", names), f"{root}/report"
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:

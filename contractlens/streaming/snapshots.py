@@ -4,8 +4,9 @@ The tables are read as one stream, so a single query with a single checkpoint tr
 every source. Each row says which table it is from and holds that table's columns in
 a struct of the table's name.
 
-`Arrivals` keeps what arrived: a folder per micro-batch, partitioned by table and
-snapshot day. A batch never rewrites what earlier ones stored, repeated rows stay
+`Arrivals` keeps what arrived: a folder per micro-batch, written as it comes, without a
+shuffle or sort. A stored file holds rows of one table, and Parquet's statistics let a
+read skip the files of other tables and days. A batch never rewrites what earlier ones stored, repeated rows stay
 repeated, and a batch replayed after a stop takes the place of its first attempt. So
 every row is stored exactly once for each time it arrived, and results built from the
 stored days can be built again. Nothing is dropped for lateness, and there is no
@@ -82,7 +83,7 @@ class Arrivals:
 
     def add(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
         """Stores a micro-batch and returns the snapshot days it touches."""
-        write_batch(batch.hint("rebalance", "table_name", "snapshot_date"), self.path, batch_id, "table_name", "snapshot_date")
+        write_batch(batch, self.path, batch_id)
         return days_of(read_batches(self.spark, self.path, self.schema, first=batch_id, last=batch_id))
 
     def add_new(self, batch: DataFrame, batch_id: int) -> list[dt.date]:

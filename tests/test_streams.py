@@ -18,6 +18,8 @@ from contractlens.plans import daily, streams
 from contractlens.plans.partners_sql import CONTRACT_LOSS_ALERTS_SQL
 from contractlens.sources import schemas
 from contractlens.sources.sinks import read_batches, write_batch
+from contractlens.sources.tables import Tables
+from contractlens.streaming import snapshots
 from oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 LATE_DAY = dt.date(2022, 2, 13)
@@ -124,3 +126,25 @@ def test_a_replayed_batch_repeats_no_alert(spark, sf001, monkeypatch):
         work["keep"](rows, number)
     outbox = [r.contract_id for r in streams.alert_outbox(spark, sf001).collect()]
     assert 0 < len(outbox) == len(set(outbox)) == len(rows_of_sql(sf001, CONTRACT_LOSS_ALERTS_SQL)[1])
+
+
+@pytest.fixture
+def arriving(spark, odd, monkeypatch):
+    """Contract snapshots as a stream hands them over, and the plans they are stored by."""
+    plans, name = [], "crm_contract_hist"
+
+    def note(df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_batch(df, *rest)
+
+    monkeypatch.setattr(snapshots, "write_batch", note)
+    rows = Tables(spark, odd).raw(name)
+    return rows, rows.select(F.lit(name).alias("table_name"), F.to_date("snapshot_ts").alias("snapshot_date"), F.struct("*").alias(name)), plans
+
+
+def test_arrivals_are_stored_without_moving_them(spark, arriving, tmp_path):
+    rows, batch, plans = arriving
+    arrivals = snapshots.Arrivals(spark, str(tmp_path), ["crm_contract_hist"])
+    arrivals.add(batch, 0)
+    assert "Exchange" not in plans[0] and "Rebalance" not in plans[0]
+    assert rows_of_spark(arrivals.rows("crm_contract_hist").select(*rows.columns)) == rows_of_spark(rows)
