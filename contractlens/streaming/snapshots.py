@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
+from contractlens.operators.sizing import parts_for
 from contractlens.sources import schemas
 from contractlens.sources.sinks import read_batches, write_batch
 from contractlens.sources.tables import Tables, table_path, with_snapshot_days
@@ -88,11 +89,16 @@ class Arrivals:
 
     def add_new(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
         """Like `add`, but stores each distinct row once, and only if no earlier batch
-        brought it."""
+        brought it. All copies of a row, stored ones included, meet in one shuffle by day
+        and record."""
         columns = self.schema.fieldNames()
         earlier = read_batches(self.spark, self.path, self.schema, last=batch_id - 1)
         earlier = earlier.where(F.col("snapshot_date").isin(days_of(batch)) | F.col("snapshot_date").isNull())
-        return self.add(batch.select(*columns).subtract(earlier.select(*columns)), batch_id)
+        rows = batch.select(*columns, F.lit(1).alias("_new")).union(earlier.select(*columns, F.lit(0)))
+        rows = rows.withColumn("_id", F.coalesce(*[F.col(f"{name}.id") for name in self.names]))
+        dealt = rows.repartitionByRange(parts_for(rows), "snapshot_date", "_id")
+        distinct = dealt.groupBy(*columns, "_id").agg(F.min("_new").alias("_new"))
+        return self.add(distinct.where("_new = 1").select(*columns), batch_id)
 
     def rows(self, name: str) -> DataFrame:
         """A history table as far as it has arrived, with both clock days."""

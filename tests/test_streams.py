@@ -148,3 +148,12 @@ def test_arrivals_are_stored_without_moving_them(spark, arriving, tmp_path):
     arrivals.add(batch, 0)
     assert "Exchange" not in plans[0] and "Rebalance" not in plans[0]
     assert rows_of_spark(arrivals.rows("crm_contract_hist").select(*rows.columns)) == rows_of_spark(rows)
+
+
+def test_distinct_arrivals_are_moved_once(spark, arriving, tmp_path):
+    rows, batch, plans = arriving
+    arrivals = snapshots.Arrivals(spark, str(tmp_path), ["crm_contract_hist"])
+    arrivals.add_new(batch.where("snapshot_date < '2022-02-13'"), 0)
+    arrivals.add_new(batch, 1)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    assert rows_of_spark(arrivals.rows("crm_contract_hist").select(*rows.columns)) == rows_of_spark(rows.distinct())
