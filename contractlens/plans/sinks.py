@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contractlens.operators.sizing import parts_for
 from contractlens.plans.daily import DailyPlan, forget_days, refresh_daily_days, snapshot_days
 from contractlens.plans.lifecycle import LifecyclePlan
 from contractlens.session import shared_dir
@@ -27,11 +28,11 @@ from contractlens.sources.sinks import (
 from contractlens.sources.tables import Tables, table_path
 
 
-def ingest_history(history: DataFrame) -> DataFrame:
+def ingest_history(history: DataFrame, parts: int) -> DataFrame:
     """The distinct rows of a history table with both clock days, laid out
     by range of (snapshot day, id): identical rows meet in one task, the
     distinct needs no second shuffle, and each task writes few day folders."""
-    return history.repartitionByRange("snapshot_date", "id").dropDuplicates()
+    return history.repartitionByRange(parts, "snapshot_date", "id").dropDuplicates()
 
 
 def history_partition_ingest(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -43,9 +44,9 @@ def history_partition_ingest(spark: SparkSession, location: str, target: str | N
     summaries = []
     for name in schemas.HISTORY_TABLES:
         src = t.history(name)
-        out = table_path(target, name)
+        parts, out = parts_for(src), table_path(target, name)
         (
-            ingest_history(src).write.mode("overwrite")
+            ingest_history(src, parts).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
             .parquet(out)
@@ -54,8 +55,12 @@ def history_partition_ingest(spark: SparkSession, location: str, target: str | N
         written = (
             spark.read.parquet(out)
             .join(days_in.select("snapshot_date"), "snapshot_date", "left_semi")
+            .select("snapshot_date", "id")
+            .repartition(parts, "snapshot_date", "id")
+            .groupBy("snapshot_date", "id")
+            .agg(F.count(F.lit(1)).alias("_rows"))
             .groupBy("snapshot_date")
-            .agg(F.count(F.lit(1)).alias("n_written"), F.count_distinct("id").alias("n_ids"))
+            .agg(F.sum("_rows").alias("n_written"), F.count("id").alias("n_ids"))
         )
         summaries.append(
             days_in.join(written, "snapshot_date", "left").select(

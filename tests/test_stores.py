@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from contractlens.operators import sizing
 from contractlens.plans import daily, lifecycle, quality, sinks
 from contractlens.sources.sinks import has_table, read_table, read_view, replace_partitions, write_table
 from contractlens.sources.tables import Tables
@@ -104,3 +105,11 @@ def test_sorted_report_is_in_reading_order(spark, odd):
     keys = [(r.snapshot_date, r.created_at) for r in daily.sorted_daily_report(spark, odd).collect()]
     rank = [(d is None, d or dt.date.min, c is None, c or "") for d, c in keys]
     assert rank and rank == sorted(rank, reverse=True)
+
+
+def test_ingest_writes_in_parts_of_bounded_size(spark, odd, tmp_path, monkeypatch):
+    rows = spark.read.parquet(f"{odd}/crm_contract_hist.parquet").count()
+    monkeypatch.setattr(sizing, "ROWS_PER_PART", rows // 20)
+    sinks.history_partition_ingest(spark, odd, str(tmp_path))
+    files = Path(tmp_path, "crm_contract_hist.parquet").rglob("part-*.parquet")
+    assert len({f.name.split("-")[1] for f in files}) >= 18
