@@ -123,12 +123,16 @@ def parent_account_lookup(accounts: DataFrame) -> DataFrame:
 
 def same_day_join_coverage(contract_hist: DataFrame, account_hist: DataFrame) -> DataFrame:
     """Per snapshot day, contract snapshots that find an account snapshot of
-    the same day. Account snapshots are reduced to distinct (id, day) keys
-    first, so each contract row is counted once."""
-    keys = account_hist.select(F.col("id").alias("accountid"), "snapshot_date").distinct().withColumn("_hit", F.lit(1))
-    joined = contract_hist.select("accountid", "snapshot_date").join(keys, ["accountid", "snapshot_date"], "left")
-    return joined.groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("_hit").alias("n_matched")
+    the same day. The rows of both tables are counted per account and day, in one
+    aggregate that starts before the shuffle, so no task sorts or holds single rows."""
+    contracts = contract_hist.select("accountid", "snapshot_date", F.lit(1).alias("_contract"), F.lit(0).alias("_account"))
+    # A missing account or day matches nothing.
+    accounts = account_hist.select(F.col("id").alias("accountid"), "snapshot_date", F.lit(0), F.lit(1)).dropna()
+    per_account = contracts.union(accounts).groupBy("accountid", "snapshot_date").agg(
+        F.sum("_contract").alias("_rows"), F.max("_account").alias("_found")
+    )
+    return per_account.where("_rows > 0").groupBy("snapshot_date").agg(
+        F.sum("_rows").alias("n_rows"), F.sum(F.col("_rows") * F.col("_found")).alias("n_matched")
     ).withColumn("n_unmatched", F.col("n_rows") - F.col("n_matched"))
 
 

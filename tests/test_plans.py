@@ -6,8 +6,11 @@ from __future__ import annotations
 
 import pytest
 
+from builders import contract, tables, ts
 from contractlens.operators import daily as steps
+from contractlens.operators import quality
 from contractlens.plans import daily, lifecycle, marts, sinks
+from contractlens.sources import schemas
 from oracle import rows_of_spark
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -76,3 +79,16 @@ def test_bucketed_histories_join_without_a_shuffle(spark, odd, tmp_path):
             assert (rows_of_spark(aligned), rows_of_spark(billing)) == plain
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_day_coverage_counts_without_a_join(spark):
+    contracts = [contract("C1", 1), contract("C2", 2), contract("C3", 3, accountid="A2"), contract("C4", 4, accountid=None)]
+    known = set(schemas.CONTRACT_HIST.fieldNames())
+    t = tables(
+        spark,
+        contract_hist=[{k: v for k, v in c.items() if k in known} | {"snapshot_ts": ts("2022-01-01")} for c in contracts],
+        account_hist=[{"id": i, "snapshot_ts": ts(day)} for i, day in (("A1", "2022-01-01"), ("A1", "2022-01-01"), (None, "2022-01-01"), ("A2", "2022-01-02"))],
+    )
+    found = quality.same_day_join_coverage(t.contract_hist, t.account_hist)
+    assert [tuple(r)[1:] for r in found.collect()] == [(4, 2, 2)]
+    assert "Join" not in physical_plan(found)
