@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.operators.relational import top_with_ties
+from contractlens.operators.sizing import parts_for
 
 
 def day_state(history: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """The tracked values of each record per snapshot day, from its row with the
     latest snapshot clock that day, identical copies counted once. Only these columns
-    are shuffled."""
-    narrow = history.select(key, "snapshot_date", "snapshot_ts", *tracked)
+    are shuffled, once: the result stays dealt out by record, in parts of bounded size,
+    for the steps that follow each record through its days."""
+    narrow = history.select(key, "snapshot_date", "snapshot_ts", *tracked).repartition(parts_for(history), key)
     latest = top_with_ties(narrow, [key, "snapshot_date"], [F.col("snapshot_ts").desc()])
     return latest.drop("snapshot_ts").distinct()
 
