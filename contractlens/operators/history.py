@@ -98,8 +98,11 @@ def contract_status_transitions(contract_hist: DataFrame) -> DataFrame:
 
 
 def latest_snapshot_state(history: DataFrame, raw_columns: Sequence[str], key: str = "id") -> DataFrame:
-    """Each record's row with the greatest snapshot clock, copies once."""
-    latest = top_with_ties(history.select(*raw_columns), [key], [F.col("snapshot_ts").desc()]).distinct()
+    """Each record's row with the greatest snapshot clock, copies once.
+
+    Ranking sorts whole rows, so they are first dealt out in parts of bounded size."""
+    rows = history.select(*raw_columns).repartition(parts_for(history), key)
+    latest = top_with_ties(rows, [key], [F.col("snapshot_ts").desc()]).distinct()
     return latest.withColumn("last_snapshot_date", F.to_date("snapshot_ts"))
 
 

@@ -30,3 +30,10 @@ def test_status_changes_are_found_in_parts_of_bounded_size(spark, small_parts):
     changes = history.value_changes(snapshots(spark, 600), "id", "status")
     assert changes.count() == 60
     assert changes.rdd.getNumPartitions() == 30
+
+
+
+def test_latest_snapshots_are_ranked_in_parts_of_bounded_size(spark, small_parts):
+    latest = history.latest_snapshot_state(snapshots(spark, 600), schemas.CONTRACT_HIST.fieldNames())
+    assert latest.count() == 60
+    assert latest.rdd.getNumPartitions() == 30
